@@ -9,9 +9,12 @@ compose live in ``metalore.operators``, ``metalore.sources`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metalore.operators import columns as C
+from metalore.operators import encoding as E
+from metalore.operators import measure_groups as G
+from metalore.operators import search_space as SP
+from metalore.operators import splits as S
 from metalore.operators import history as H
 from metalore.operators import metafeatures as MF
 from metalore.operators.profile_inputs import ProfileInputs
@@ -183,3 +186,47 @@ def mf_cluster_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.mf_cluster_centroid(_inputs(_t(spark, tables_dir)))
 
 
+
+
+# ---------------------------------------------------------------- encoding, splits, groups
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return E.one_hot_encode(t.dataset_cells, t.dataset_columns)
+
+
+def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return E.target_encode(t.dataset_cells, t.dataset_columns)
+
+
+def encode_by_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return E.encode_by_cardinality(t.dataset_cells, t.dataset_columns)
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.holdout_split(_t(spark, tables_dir).dataset_cells)
+
+
+def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return S.assign_folds(C.labelled_instances(t.dataset_cells, t.dataset_columns))
+
+
+def sample_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return S.sample_datasets(t.dataset_profiles, t.dataset_catalog)
+
+
+def measure_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.measure_groups(_t(spark, tables_dir).dataset_profiles)
+
+
+def profile_group_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return G.profile_group_subsets(t.dataset_profiles, t.dataset_catalog)
+
+
+def expand_search_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.expand_search_space(_t(spark, tables_dir).search_space)
