@@ -156,3 +156,38 @@ def impute_categorical(cells: DataFrame, columns: DataFrame) -> DataFrame:
     return cells.join(cat, COL_KEY, "inner").select(
         "dataset_id", "row_id", "column_name", F.coalesce(F.col("str_value"), F.lit("missing")).alias("value")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the test suite compares each job with it.
+
+COLUMN_ROLES_SQL = """
+SELECT dataset_id, column_name, position,
+       CASE WHEN is_target THEN 'target'
+            WHEN is_categorical THEN 'categorical'
+            WHEN data_type = 'numeric' THEN 'numeric'
+            ELSE 'string' END AS role,
+       (NOT is_target AND (is_categorical OR data_type = 'numeric')) AS kept
+FROM dataset_columns
+"""
+
+IMPUTE_NUMERIC_SQL = """
+WITH feature_columns AS (
+    SELECT dataset_id, column_name FROM dataset_columns
+    WHERE NOT is_target AND data_type = 'numeric' AND NOT is_categorical
+)
+SELECT f.dataset_id, f.column_name,
+       avg(c.num_value) FILTER (WHERE isfinite(c.num_value)) AS mean_fill,
+       median(c.num_value) FILTER (WHERE isfinite(c.num_value)) AS median_fill,
+       count(c.row_id) FILTER (WHERE c.num_value IS NULL OR NOT isfinite(c.num_value)) AS n_missing
+FROM feature_columns f
+LEFT JOIN dataset_cells c ON c.dataset_id = f.dataset_id AND c.column_name = f.column_name
+GROUP BY f.dataset_id, f.column_name
+"""
+
+IMPUTE_CATEGORICAL_SQL = """
+SELECT c.dataset_id, c.row_id, c.column_name, coalesce(c.str_value, 'missing') AS value
+FROM dataset_cells c
+JOIN dataset_columns d ON c.dataset_id = d.dataset_id AND c.column_name = d.column_name
+WHERE NOT d.is_target AND d.data_type IN ('nominal', 'string')
+"""

@@ -190,3 +190,44 @@ def select_catalog_datasets(catalog: DataFrame, cell_cap: float = 10_000_000) ->
     task = (F.when(F.col("n_classes") > 1, "classification")
             .when(F.col("n_classes") == 0, "regression").otherwise("clustering"))
     return kept.select("did", "name", "version", task.alias("task"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the test suite compares each job with it.
+
+BEST_SCORE_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM run_log),
+best AS (SELECT dataset_id, max(score) AS top FROM runs WHERE isfinite(score) GROUP BY dataset_id)
+SELECT r.dataset_id, r.algorithm, r.k, r.processor_1, r.processor_2, r.processor_3,
+       r.score, r.cpu_time, r.logged_at
+FROM runs r JOIN best b ON r.dataset_id = b.dataset_id AND r.score = b.top
+"""
+
+FASTEST_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM run_log),
+best AS (SELECT dataset_id, min(cpu_time) AS low FROM runs WHERE isfinite(cpu_time) GROUP BY dataset_id)
+SELECT r.dataset_id, r.algorithm, r.k, r.processor_1, r.processor_2, r.processor_3,
+       r.score, r.cpu_time, r.logged_at
+FROM runs r JOIN best b ON r.dataset_id = b.dataset_id AND r.cpu_time = b.low
+"""
+
+SELECT_CATALOG_DATASETS_SQL = """
+WITH arff AS (
+    SELECT * FROM dataset_catalog WHERE n_features IS NOT NULL AND upper(format) = 'ARFF'
+), first_upload AS (
+    SELECT * FROM arff QUALIFY row_number() OVER (PARTITION BY name ORDER BY did) = 1
+)
+SELECT did, name, version,
+       CASE WHEN n_classes > 1 THEN 'classification'
+            WHEN n_classes = 0 THEN 'regression'
+            ELSE 'clustering' END AS task
+FROM first_upload
+WHERE n_instances * n_features < 10000000
+"""
+
+RESUME_PENDING_DATASETS_SQL = """
+SELECT d.dataset_id, t.k
+FROM (SELECT DISTINCT dataset_id FROM dataset_columns) d
+CROSS JOIN (VALUES (1), (2), (5), (10), (25)) AS t(k)
+WHERE NOT EXISTS (SELECT 1 FROM run_log r WHERE r.dataset_id = d.dataset_id AND r.k = t.k)
+"""

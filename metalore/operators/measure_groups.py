@@ -25,8 +25,7 @@ def profile_group_subsets(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     bit_df = spark.createDataFrame(bits, "task string, group string, bit int")
     subsets = spark.createDataFrame(
         [(t, s) for t, gs in TASK_GROUPS.items() for s in range(1, 2 ** len(gs))], "task string, subset_id int")
-    members = subsets.join(bit_df, "task").where(
-        F.shiftright(F.col("subset_id"), F.col("bit")).bitwiseAND(F.lit(1)) == 1)
+    members = subsets.join(bit_df, "task").where(F.expr("shiftright(subset_id, bit) & 1 = 1"))
     tasks = catalog_tasks(catalog).where(F.col("task").isNotNull())
     measures = (profiles.where(F.col("measure").isNotNull()).select("dataset_id", "measure").distinct()
                 .join(tasks, "dataset_id").select("task", "measure").distinct())
