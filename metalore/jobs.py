@@ -9,8 +9,13 @@ compose live in ``metalore.operators``, ``metalore.sources`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metalore.operators import columns as C
+from metalore.operators import covariance as CV
+from metalore.operators import feature_tests as FT
+from metalore.operators import quantiles as Q
+from metalore.operators import transforms as T
 from metalore.operators import encoding as E
 from metalore.operators import measure_groups as G
 from metalore.operators import search_space as SP
@@ -230,3 +235,91 @@ def profile_group_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_search_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.expand_search_space(_t(spark, tables_dir).search_space)
+
+
+# ---------------------------------------------------------------- feature transforms and tests
+
+def _features(t: Tables) -> DataFrame:
+    return _inputs(t).features
+
+
+def _vectors(t: Tables) -> DataFrame:
+    inp = _inputs(t)
+    return T.instance_vectors(inp.features, inp.instances)
+
+
+def scale_max_abs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.scale_max_abs(_features(_t(spark, tables_dir)))
+
+
+def scale_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.scale_min_max(_features(_t(spark, tables_dir)))
+
+
+def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.scale_standard(_features(_t(spark, tables_dir)))
+
+
+def scale_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.scale_robust(_features(_t(spark, tables_dir)))
+
+
+def binarize(spark: SparkSession, tables_dir: str, threshold: float = 0.0) -> DataFrame:
+    return T.binarize(_features(_t(spark, tables_dir)), threshold)
+
+
+def select_variance(spark: SparkSession, tables_dir: str, threshold: float = 0.0) -> DataFrame:
+    return T.select_variance(_features(_t(spark, tables_dir)), threshold)
+
+
+def normalize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.normalize_rows(_vectors(_t(spark, tables_dir)))
+
+
+def polynomial_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.polynomial_features(_vectors(_t(spark, tables_dir)))
+
+
+def select_fwe(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    inp = _inputs(_t(spark, tables_dir))
+    return FT.select_fwe(inp.features, inp.instances, alpha)
+
+
+def select_percentile(spark: SparkSession, tables_dir: str, percentile: int = 10) -> DataFrame:
+    inp = _inputs(_t(spark, tables_dir))
+    return FT.select_percentile(inp.features, inp.instances, percentile)
+
+
+def approx_quantile_profile(spark: SparkSession, tables_dir: str, rel_error: float = 0.001) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return Q.approx_quantile_profile(C.numeric_feature_cells(t.dataset_cells, t.dataset_columns),
+                                     C.numeric_feature_columns(t.dataset_columns), rel_error)
+
+
+# ---------------------------------------------------------------- covariance structure
+
+def _covariance(t: Tables) -> tuple[ProfileInputs, DataFrame]:
+    inp = _inputs(t)
+    vectors = T.instance_vectors(inp.features, inp.instances)
+    return inp, CV.covariance_matrices(inp.features, vectors)
+
+
+def mf_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, cov = _covariance(_t(spark, tables_dir))
+    return CV.mf_correlation(cov, inp.datasets)
+
+
+def mf_eigenvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, cov = _covariance(_t(spark, tables_dir))
+    return CV.mf_eigenvalues(cov, inp.datasets)
+
+
+def mf_dimensionality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, cov = _covariance(_t(spark, tables_dir))
+    n = inp.instances.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
+    return CV.mf_dimensionality(cov, n, inp.datasets)
+
+
+def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = _inputs(_t(spark, tables_dir))
+    return CV.pca(inp.features, T.instance_vectors(inp.features, inp.instances))

@@ -33,3 +33,18 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     return agg.select(*keys, F.posexplode("_qs").alias("_i", "value")).select(
         *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("q"), "value"
     )
+
+
+def approx_quantile_profile(feature_cells: DataFrame, feature_columns: DataFrame,
+                            rel_error: float = 0.001, probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Approximate quartiles of every numeric feature column from a mergeable
+    sketch (``percentile_approx``), so a column of any size costs one small
+    summary per task.  Columns without an observed value give NULL values.
+
+    ``feature_cells`` has ``dataset_id, column_name, x`` with missing values NULL.
+    """
+    keys = ["dataset_id", "column_name"]
+    qs = approx_quantiles(feature_cells, keys, "x", list(probs), rel_error)
+    grid = feature_columns.select(*keys).distinct().select(
+        *keys, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
+    return grid.join(qs, keys + ["q"], "left").select(*keys, "q", F.col("value").cast("double").alias("value"))
