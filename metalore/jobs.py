@@ -8,6 +8,9 @@ compose live in ``metalore.operators``, ``metalore.sources`` and
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,9 @@ from metalore.plans import knowledge_base as KB
 from metalore.plans import recommend as R
 from metalore.sources.run_history import ingest_run_history as _ingest_runs
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
-from metalore.sources.tables import Tables
+from metalore.session import scratch_path
+from metalore.sources.tables import Tables, table_path
+from metalore.streaming import ingest as ST
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -323,3 +328,30 @@ def mf_dimensionality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inputs(_t(spark, tables_dir))
     return CV.pca(inp.features, T.instance_vectors(inp.features, inp.instances))
+
+
+# ---------------------------------------------------------------- continuous ingest
+
+def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Output and progress folder of a streaming job, under the session's
+    checkpoint folder and keyed by its input folder, so a later run resumes."""
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return scratch_path(spark, f"{job}-{digest}")
+
+
+def stream_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the run-record stream until all appended records are processed and
+    return the history it has written."""
+    t = _t(spark, tables_dir)
+    out = _stream_folder(spark, "stream_run_history", tables_dir)
+    ST.run_history_stream(spark, table_path(tables_dir, "run_log"), t.dataset_catalog, out)
+    return ST.read_history(spark, out)
+
+
+def stream_search_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the log-line stream until all appended lines are processed and
+    return the evaluations it has written."""
+    t = _t(spark, tables_dir)
+    out = _stream_folder(spark, "stream_search_logs", tables_dir)
+    ST.search_log_stream(spark, table_path(tables_dir, "search_log_lines"), t.dataset_catalog, out)
+    return ST.read_evaluations(spark, out)

@@ -21,7 +21,8 @@ REQUIRED = ["dataset_id", "algorithm", "k", "cpu_time", "logged_at"]
 HISTORY_COLUMNS = ["dataset_id", "task", "k", "algorithm", "steps", "length", "score", "cpu_time", "logged_at"]
 
 
-def _with_reason(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def tag_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Records joined with their dataset's task, with the rejection ``reason`` (NULL when valid)."""
     tasks = catalog_tasks(catalog).withColumn("_known", F.lit(True))
     j = records.join(tasks, "dataset_id", "left")
     reason = F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in REQUIRED]) == 1, "missing_field")
@@ -44,7 +45,7 @@ def to_history(records: DataFrame) -> DataFrame:
 def ingest_run_history(run_log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns ``(history, quarantine)`` for the distinct records of ``run_log``."""
     records = run_log.select(*RUN_COLUMNS).distinct()
-    tagged = _with_reason(records, catalog)
+    tagged = tag_records(records, catalog)
     history = to_history(tagged.where(F.col("reason").isNull()))
     quarantine = tagged.where(F.col("reason").isNotNull()).select(*RUN_COLUMNS, "reason")
     return history, quarantine
