@@ -12,6 +12,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metalore.operators import columns as C
@@ -27,6 +28,7 @@ from metalore.operators import history as H
 from metalore.operators import metafeatures as MF
 from metalore.operators.profile_inputs import ProfileInputs
 from metalore.plans import knowledge_base as KB
+from metalore.plans import meta_model as MM
 from metalore.plans import recommend as R
 from metalore.sources.run_history import ingest_run_history as _ingest_runs
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
@@ -355,3 +357,28 @@ def stream_search_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _stream_folder(spark, "stream_search_logs", tables_dir)
     ST.search_log_stream(spark, table_path(tables_dir, "search_log_lines"), t.dataset_catalog, out)
     return ST.read_evaluations(spark, out)
+
+
+# ---------------------------------------------------------------- improvement model
+
+def _model_folder(spark: SparkSession, tables_dir: str) -> str:
+    return _stream_folder(spark, "meta_models", tables_dir)
+
+
+def train_meta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, evaluate and save the improvement models; returns one row per model."""
+    t = _t(spark, tables_dir)
+    return MM.train_meta_models(spark, t.run_log, t.dataset_catalog, t.dataset_profiles,
+                                _model_folder(spark, tables_dir))
+
+
+def predict_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each chain query with the saved models, training them first when
+    none are saved yet."""
+    t = _t(spark, tables_dir)
+    folder = _model_folder(spark, tables_dir)
+    try:
+        spark.read.parquet(f"{folder}/models").schema
+    except AnalysisException:
+        train_meta_model(spark, tables_dir)
+    return MM.predict_improvement(spark, t.chain_queries, t.dataset_profiles, folder)
