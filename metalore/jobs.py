@@ -29,6 +29,7 @@ from metalore.operators import metafeatures as MF
 from metalore.operators.profile_inputs import ProfileInputs
 from metalore.plans import knowledge_base as KB
 from metalore.plans import meta_model as MM
+from metalore.plans import profile as P
 from metalore.plans import recommend as R
 from metalore.sources.run_history import ingest_run_history as _ingest_runs
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
@@ -382,3 +383,28 @@ def predict_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
     except AnalysisException:
         train_meta_model(spark, tables_dir)
     return MM.predict_improvement(spark, t.chain_queries, t.dataset_profiles, folder)
+
+
+def mf_info_theory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return MF.mf_info_theory(_inputs(t), t.dataset_cells, t.dataset_columns)
+
+
+# ---------------------------------------------------------------- full profile
+
+def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every implemented meta-feature of every stored dataset, long."""
+    t = _t(spark, tables_dir)
+    return P.profile_datasets(t.dataset_cells, t.dataset_columns)
+
+
+def write_profiles(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Compute the full profile and write it as one Parquet table."""
+    profile_datasets(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+
+
+def recommend_for_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommend pipelines for each request from a full profile of its stored contents."""
+    t = _t(spark, tables_dir)
+    return P.recommend_for_dataset(t.recommend_requests, t.dataset_cells, t.dataset_columns,
+                                   t.dataset_profiles, _kb(t))

@@ -297,3 +297,66 @@ def closed_form_vector_measures(inp: ProfileInputs, cells: DataFrame, columns: D
 
 def numeric_feature_count(columns: DataFrame) -> DataFrame:
     return numeric_feature_columns(columns).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("d"))
+
+
+# ---------------------------------------------------------------- information theory
+
+INFO_THEORY_NAMES = ["class_ent", "attr_ent.mean", "attr_ent.sd", "joint_ent.mean", "joint_ent.sd",
+                     "mut_inf.mean", "mut_inf.sd", "class_conc.mean", "class_conc.sd", "attr_conc.mean",
+                     "attr_conc.sd", "eq_num_attr", "ns_ratio"]
+
+
+def categorical_values(cells: DataFrame, columns: DataFrame, instances: DataFrame) -> DataFrame:
+    """``dataset_id, row_id, column_name, v``: values of categorical feature columns of
+    labelled instances, exactly as stored; a missing value is the level 'missing'."""
+    cat = columns.where(~F.col("is_target") & F.col("is_categorical")).select(*COL_KEY, "data_type")
+    value = F.when(F.col("data_type") == "numeric", finite(F.col("num_value")).cast("string")).otherwise(
+        F.col("str_value"))
+    j = cells.join(cat, COL_KEY).join(instances.select("dataset_id", "row_id"), ["dataset_id", "row_id"],
+                                      "left_semi")
+    return j.select("dataset_id", "row_id", "column_name", F.coalesce(value, F.lit("missing")).alias("v"))
+
+
+def mf_info_theory(inp: ProfileInputs, cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Entropies (base 2) of the class, of each categorical attribute and of both
+    jointly, their mutual information, Goodman-Kruskal concentrations in both
+    directions, and the ratios eq_num_attr = H(class) / mean MI and
+    ns_ratio = (mean H(attr) - mean MI) / mean MI.
+
+    Every quantity is an aggregate over value and (value, class) counts, keyed
+    by dataset and column, so no instance data is gathered in one place."""
+    log2 = math.log(2.0)
+    vals = categorical_values(cells, columns, inp.instances).join(
+        inp.classes.select("dataset_id", "row_id", "cls"), ["dataset_id", "row_id"])
+    n = inp.classes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
+    cls = inp.classes.groupBy("dataset_id", "cls").agg(F.count(F.lit(1)).alias("_nc")).join(n, "dataset_id")
+    cls = cls.withColumn("_pc", F.col("_nc") / F.col("_n"))
+    class_stats = cls.groupBy("dataset_id").agg(
+        (-F.sum(F.col("_pc") * F.ln("_pc")) / log2).alias("class_ent"),
+        F.sum(F.col("_pc") * F.col("_pc")).alias("_sc2"))
+
+    joint = vals.groupBy(*COL_KEY, "v", "cls").agg(F.count(F.lit(1)).alias("_nvc"))
+    joint = (joint.join(n, "dataset_id")
+             .join(cls.select("dataset_id", "cls", "_pc"), ["dataset_id", "cls"])
+             .withColumn("_pvc", F.col("_nvc") / F.col("_n")))
+    pv = joint.groupBy(*COL_KEY, "v").agg(F.sum("_pvc").alias("_pv"))
+    joint = joint.join(pv, COL_KEY + ["v"])
+    per_col = joint.groupBy(*COL_KEY).agg(
+        (-F.sum(F.col("_pvc") * F.ln("_pvc")) / log2).alias("joint_ent"),
+        F.sum(F.col("_pvc") * F.col("_pvc") / F.col("_pv")).alias("_s_given_v"),
+        F.sum(F.col("_pvc") * F.col("_pvc") / F.col("_pc")).alias("_s_given_c"))
+    attr = pv.groupBy(*COL_KEY).agg((-F.sum(F.col("_pv") * F.ln("_pv")) / log2).alias("attr_ent"),
+                                    F.sum(F.col("_pv") * F.col("_pv")).alias("_sv2"))
+    per_col = per_col.join(attr, COL_KEY).join(class_stats, "dataset_id").select(
+        *COL_KEY, "joint_ent", "attr_ent",
+        (F.col("attr_ent") + F.col("class_ent") - F.col("joint_ent")).alias("mut_inf"),
+        F.when(F.col("_sc2") < 1, (F.col("_s_given_v") - F.col("_sc2")) / (1 - F.col("_sc2"))).alias("class_conc"),
+        F.when(F.col("_sv2") < 1, (F.col("_s_given_c") - F.col("_sv2")) / (1 - F.col("_sv2"))).alias("attr_conc"))
+    summary = per_col.groupBy("dataset_id").agg(
+        *[F.avg(c).alias(f"{c}.mean") for c in ("attr_ent", "joint_ent", "mut_inf", "class_conc", "attr_conc")],
+        *[F.stddev_samp(c).alias(f"{c}.sd") for c in ("attr_ent", "joint_ent", "mut_inf", "class_conc", "attr_conc")])
+    w = inp.datasets.join(class_stats, "dataset_id", "left").join(summary, "dataset_id", "left")
+    mi = F.col("`mut_inf.mean`")
+    w = w.select("*", F.when(mi > 0, F.col("class_ent") / mi).alias("eq_num_attr"),
+                 F.when(mi > 0, (F.col("`attr_ent.mean`") - mi) / mi).alias("ns_ratio"))
+    return _long(w, INFO_THEORY_NAMES)

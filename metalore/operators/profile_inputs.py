@@ -58,3 +58,21 @@ class ProfileInputs:
             classes=instance_classes(instances),
             features=imputed_features(cells, columns),
         )
+
+
+def materialized(inp: ProfileInputs) -> ProfileInputs:
+    """The same inputs written once to the session's checkpoint folder.
+
+    Every meta-feature group reads these three tables; checkpointing them cuts
+    the shared lineage (cell joins, target join, median imputation) so it runs
+    once, keeps the plans of many groups small for the optimizer, and lets a
+    lost executor recompute from the written tables instead of the raw cells.
+    """
+    from metalore.session import checkpoint
+
+    return ProfileInputs(
+        datasets=checkpoint(inp.datasets),
+        instances=checkpoint(inp.instances),
+        classes=checkpoint(inp.classes),
+        features=checkpoint(inp.features),
+    )

@@ -17,7 +17,7 @@ def test_train_then_predict_reuses_saved_models(spark, sf001):
     first = {r.query_id: (r.status, r.prediction) for r in jobs.predict_improvement(spark, sf001).collect()}
     again = {r.query_id: (r.status, r.prediction) for r in jobs.predict_improvement(spark, sf001).collect()}
     assert first == again
-    queries = spark.read.parquet(f"{sf001}/chain_queries")
+    queries = spark.read.parquet(f"{sf001}/chain_queries.parquet")
     assert len(first) == queries.count()
     for status, prediction in first.values():
         assert status in ("ok", "unknown_step", "invalid_task")
