@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metalore.functions.numeric import finite
-from metalore.operators.quantiles import exact_median
+from metalore.operators.quantiles import exact_quantiles
 
 KEY = ["dataset_id", "row_id"]
 COL_KEY = ["dataset_id", "column_name"]
@@ -90,7 +90,7 @@ def imputed_features(cells: DataFrame, columns: DataFrame, drop_unlabelled: bool
     x = numeric_feature_cells(cells, columns)
     if drop_unlabelled:
         x = x.join(labelled_instances(cells, columns).select(*KEY), KEY, "left_semi")
-    med = x.groupBy(*COL_KEY).agg(exact_median(F.col("x")).alias("_median"))
+    med = exact_quantiles(x, COL_KEY, "x", [0.5]).select(*COL_KEY, F.col("q0").alias("_median"))
     med = med.where(F.col("_median").isNotNull())
     return x.join(med, COL_KEY, "inner").select(
         "dataset_id", "row_id", "column_name", "position",
@@ -127,9 +127,9 @@ def impute_numeric(cells: DataFrame, columns: DataFrame) -> DataFrame:
     x = numeric_feature_cells(cells, columns)
     stats = x.groupBy(*COL_KEY).agg(
         F.avg("x").alias("mean_fill"),
-        exact_median(F.col("x")).alias("median_fill"),
         F.count(F.when(F.col("x").isNull(), 1)).alias("n_missing"),
-    )
+    ).join(exact_quantiles(x, COL_KEY, "x", [0.5]).select(*COL_KEY, F.col("q0").alias("median_fill")),
+           COL_KEY, "left")
     return numeric_feature_columns(columns).join(stats, COL_KEY, "left").select(
         "dataset_id", "column_name", "mean_fill", "median_fill",
         F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"),
@@ -139,7 +139,8 @@ def impute_numeric(cells: DataFrame, columns: DataFrame) -> DataFrame:
 def impute_target(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """Fill missing targets: 'missing' for class labels, the median for numbers."""
     t = targets(cells, columns)
-    med = t.where(~t.is_class).groupBy("dataset_id").agg(exact_median(F.col("label_value")).alias("_med"))
+    med = exact_quantiles(t.where(~t.is_class), ["dataset_id"], "label_value", [0.5]).select(
+        "dataset_id", F.col("q0").alias("_med"))
     j = t.join(med, "dataset_id", "left")
     filled_text = F.when(F.col("is_class"), F.coalesce(F.col("label_text"), F.lit("missing")))
     filled_value = F.when(~F.col("is_class"), F.coalesce(F.col("label_value"), F.col("_med")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metalore.functions.numeric import finite
 from metalore.operators.columns import COL_KEY, numeric_feature_columns
 from metalore.operators.profile_inputs import ProfileInputs, class_sort_key
-from metalore.operators.quantiles import exact_quantile
+from metalore.operators.quantiles import exact_quantiles
 
 COL = ["dataset_id", "column_name"]
 
@@ -167,12 +167,11 @@ QUANTILE_NAMES = ["median", "iq_range", "mad", "t_mean"]
 
 def column_quantiles(features: DataFrame) -> DataFrame:
     """Per column: quartiles (position (n-1)q, linear interpolation), n, min, max."""
-    return features.groupBy(*COL).agg(
-        F.count("x").alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.min("x").alias("min"), F.max("x").alias("max"),
-    ).select(*COL, "n", "min", "max", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"))
+    counts = features.groupBy(*COL).agg(
+        F.count("x").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"))
+    qs = exact_quantiles(features, COL, "x", [0.25, 0.5, 0.75]).select(
+        *COL, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    return counts.join(qs, COL, "left").select(*COL, "n", "min", "max", "q1", "median", "q3")
 
 
 def trimmed_means(features: DataFrame, share: float = 0.2) -> DataFrame:
@@ -190,7 +189,7 @@ def trimmed_means(features: DataFrame, share: float = 0.2) -> DataFrame:
 def mf_quantiles(inp: ProfileInputs) -> DataFrame:
     q = column_quantiles(inp.features)
     dev = inp.features.join(q.select(*COL, "median"), COL).select(*COL, F.abs(F.col("x") - F.col("median")).alias("d"))
-    mad = dev.groupBy(*COL).agg((F.lit(1.4826) * exact_quantile(F.col("d"), 0.5)).alias("mad"))
+    mad = exact_quantiles(dev, COL, "d", [0.5]).select(*COL, (F.lit(1.4826) * F.col("q0")).alias("mad"))
     per_col = (q.select(*COL, "median", (F.col("q3") - F.col("q1")).alias("iq_range"))
                .join(mad, COL, "left").join(trimmed_means(inp.features), COL, "left"))
     return summarise_columns(per_col, QUANTILE_NAMES, inp.datasets)

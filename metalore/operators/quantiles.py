@@ -9,7 +9,7 @@ stated rank error instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,62 @@ def approx_quantile_profile(feature_cells: DataFrame, feature_columns: DataFrame
     grid = feature_columns.select(*keys).distinct().select(
         *keys, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
     return grid.join(qs, keys + ["q"], "left").select(*keys, "q", F.col("value").cast("double").alias("value"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    rel_error: float = 1e-3) -> DataFrame:
+    """Exact quantiles per group without gathering a whole group in one task.
+
+    The q-quantile is the value at position ``(n-1)q`` of the sorted non-NULL
+    values, interpolating linearly between the two neighbouring ranks (the
+    definition of Spark's ``percentile``).  Two passes:
+
+    1. one mergeable aggregate per group: the count, extremes and approximate
+       quantiles at ``q -/+ 3 rel_error`` from a sketch whose rank error is
+       ``rel_error / 10``, so the two bounds are guaranteed to enclose the
+       target ranks; small groups use their extremes as bounds;
+    2. the values between the bounds (about ``6 rel_error n`` per group and
+       probability) are ranked exactly, offset by the count of values below
+       the lower bound, which is another map-side combined aggregate.
+
+    Output: ``keys`` plus one column ``q0, q1, ...`` per probability.
+    """
+    x = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    accuracy = int(10 / rel_error)
+    small = int(20 / rel_error)
+    lows = [max(0.0, p - 3 * rel_error) for p in probs]
+    highs = [min(1.0, p + 3 * rel_error) for p in probs]
+    stats = x.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"),
+        F.percentile_approx("_x", lows + highs, accuracy).alias("_b"))
+    m = len(probs)
+    use_extremes = F.col("_n") <= small
+    bounds = stats.select(
+        *keys, "_n",
+        F.array(*[F.when(use_extremes, F.col("_min")).otherwise(F.col("_b")[i]) for i in range(m)]).alias("_lo"),
+        F.array(*[F.when(use_extremes, F.col("_max")).otherwise(F.col("_b")[m + i]) for i in range(m)]).alias("_hi"))
+    # Each value meets its group's bounds once (AQE broadcasts the per-group
+    # table when its measured size allows, and splits skewed groups otherwise).
+    tagged = x.join(bounds, keys)
+    below = tagged.groupBy(*keys).agg(
+        *[F.count(F.when(F.col("_x") < F.col("_lo")[i], 1)).alias(f"_below{i}") for i in range(m)])
+    in_band = F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
+                       lambda i: (F.col("_x") >= F.element_at("_lo", i + 1)) & (F.col("_x") <= F.element_at("_hi", i + 1)))
+    band = tagged.select(*keys, "_n", "_x", F.explode(in_band).alias("i"))
+    offsets = below.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.col(f"_below{i}").alias("_below"))
+        for i, p in enumerate(probs)])).alias("_o")).select(*keys, "_o.*")
+    pos = (F.col("_n") - 1) * F.col("p")
+    w = Window.partitionBy(*keys, "i").orderBy("_x")
+    ranked = band.join(offsets, keys + ["i"]).select(
+        *keys, "i", "_x", F.floor(pos).cast("long").alias("r0"), (pos - F.floor(pos)).alias("frac"),
+        (F.row_number().over(w) - 1 + F.col("_below")).alias("_r"))
+    picked = ranked.where((F.col("_r") == F.col("r0")) | (F.col("_r") == F.col("r0") + 1)).groupBy(
+        *keys, "i").agg(
+        F.max(F.when(F.col("_r") == F.col("r0"), F.col("_x"))).alias("_v0"),
+        F.max(F.when(F.col("_r") == F.col("r0") + 1, F.col("_x"))).alias("_v1"),
+        F.first("frac").alias("frac"))
+    v = F.when(F.col("_v1").isNull() | (F.col("frac") == 0), F.col("_v0")).otherwise(
+        F.col("_v0") + F.col("frac") * (F.col("_v1") - F.col("_v0")))
+    values = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, v)).alias(f"q{i}") for i in range(m)])
+    return stats.select(*keys).join(values, keys, "left")

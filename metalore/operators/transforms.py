@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metalore.operators.columns import COL_KEY, KEY, feature_vectors
+from metalore.operators.quantiles import exact_quantiles
 
 CELL_COLUMNS = ["dataset_id", "row_id", "column_name", "value"]
 
@@ -50,8 +51,8 @@ def scale_standard(features: DataFrame) -> DataFrame:
 def scale_robust(features: DataFrame) -> DataFrame:
     """``(x - median) / IQR``, quantiles at position (n-1)q with linear
     interpolation; divisor 1 when the interquartile range is 0."""
-    stats = features.groupBy(*COL_KEY).agg(
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    stats = exact_quantiles(features, COL_KEY, "x", [0.25, 0.5, 0.75]).select(
+        *COL_KEY, F.array("q0", "q1", "q2").alias("_q"))
     iqr = F.col("_q")[2] - F.col("_q")[0]
     div = F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
     return _scaled(features, stats, (F.col("x") - F.col("_q")[1]) / div)
