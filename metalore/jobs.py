@@ -26,7 +26,7 @@ from metalore.operators import search_space as SP
 from metalore.operators import splits as S
 from metalore.operators import history as H
 from metalore.operators import metafeatures as MF
-from metalore.operators.profile_inputs import ProfileInputs
+from metalore.operators.profile_inputs import ProfileInputs, materialized
 from metalore.plans import knowledge_base as KB
 from metalore.plans import meta_model as MM
 from metalore.plans import profile as P
@@ -124,11 +124,10 @@ def nearest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_by_closed_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    inp = _inputs(t)
     requested = t.recommend_requests.select("dataset_id").distinct()
     cells = t.dataset_cells.join(requested, "dataset_id", "left_semi")
     cols = t.dataset_columns.join(requested, "dataset_id", "left_semi")
-    inp = ProfileInputs.build(cells, cols)
+    inp = materialized(ProfileInputs.build(cells, cols))
     computed = MF.closed_form_vector_measures(inp, cells, cols)
     return R.recommend_by_closed_form_profile(t.recommend_requests, computed, t.dataset_profiles, _kb(t),
                                               cols.select("dataset_id").distinct())

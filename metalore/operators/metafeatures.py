@@ -19,6 +19,7 @@ from metalore.functions.numeric import finite
 from metalore.operators.columns import COL_KEY, numeric_feature_columns
 from metalore.operators.profile_inputs import ProfileInputs, class_sort_key
 from metalore.operators.quantiles import exact_quantiles
+from metalore.operators.ranks import ranks_within_groups
 
 COL = ["dataset_id", "column_name"]
 
@@ -176,13 +177,9 @@ def column_quantiles(features: DataFrame) -> DataFrame:
 
 def trimmed_means(features: DataFrame, share: float = 0.2) -> DataFrame:
     """Mean after removing the floor(share*n) smallest and largest values of each column."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*COL).orderBy("x")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*COL))
-    r = features.select(*COL, "x", F.row_number().over(w).alias("_r"), n.alias("_n"))
-    cut = F.floor(F.col("_n") * F.lit(share))
-    return r.where((F.col("_r") > cut) & (F.col("_r") <= F.col("_n") - cut)).groupBy(*COL).agg(
+    r = ranks_within_groups(features.select(*COL, "row_id", "x"), COL, ["x", "row_id"])
+    cut = F.floor(F.col("_size") * F.lit(share))
+    return r.where((F.col("_rank") > cut) & (F.col("_rank") <= F.col("_size") - cut)).groupBy(*COL).agg(
         F.avg("x").alias("t_mean"))
 
 
@@ -285,9 +282,22 @@ def mf_cluster_centroid(inp: ProfileInputs) -> DataFrame:
     return _long(out, ["ch", "vdb"])
 
 
+def attr_to_inst(inp: ProfileInputs, columns: DataFrame) -> DataFrame:
+    """``attr_to_inst`` of mf_general alone: kept attributes over labelled instances,
+    from column and instance counts (no pass over the cells' values)."""
+    kept = ~F.col("is_target") & (((F.col("data_type") == "numeric") & ~F.col("is_categorical"))
+                                  | F.col("is_categorical"))
+    attrs = columns.groupBy("dataset_id").agg(F.count(F.when(kept, 1)).alias("_a"))
+    n = inp.instances.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
+    w = inp.datasets.join(attrs, "dataset_id", "left").join(n, "dataset_id", "left")
+    return w.select("dataset_id", F.lit("attr_to_inst").alias("measure"), F.try_divide(
+        F.coalesce(F.col("_a"), F.lit(0)).cast("double"), F.coalesce(F.col("_n"), F.lit(0)).cast("double")
+    ).alias("value"))
+
+
 def closed_form_vector_measures(inp: ProfileInputs, cells: DataFrame, columns: DataFrame) -> DataFrame:
     """The seven measures of the closed-form distance vector, long."""
-    gen = mf_general(inp, cells, columns).where(F.col("measure") == "attr_to_inst")
+    gen = attr_to_inst(inp, columns)
     bal = mf_class_balance(inp).where(F.col("measure").isin("c1", "c2"))
     mom = mf_moments(inp).where(F.col("measure").isin("skewness.mean", "skewness.sd", "kurtosis.mean",
                                                       "kurtosis.sd"))

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metalore.operators.columns import imputed_features, labelled_instances
+from metalore.operators.ranks import ranks_within_groups
 
 N_TARGET_BINS = 10
 
@@ -24,12 +25,11 @@ N_TARGET_BINS = 10
 def instance_classes(instances: DataFrame, n_bins: int = N_TARGET_BINS) -> DataFrame:
     """``dataset_id, row_id, cls``: the label text, or for a numeric target the rank
     bin ``floor(n_bins * (r - 1) / n)`` with ``r`` the rank by (value, row_id)."""
-    num = instances.where(~F.col("is_class"))
-    w = Window.partitionBy("dataset_id").orderBy("label_value", "row_id")
-    n = F.count(F.lit(1)).over(Window.partitionBy("dataset_id"))
+    num = ranks_within_groups(instances.where(~F.col("is_class")).select("dataset_id", "row_id", "label_value"),
+                              ["dataset_id"], ["label_value", "row_id"])
     binned = num.select(
         "dataset_id", "row_id",
-        F.format_string("%d", F.floor(F.lit(n_bins) * (F.row_number().over(w) - 1) / n)).alias("cls"),
+        F.format_string("%d", F.floor(F.lit(n_bins) * (F.col("_rank") - 1) / F.col("_size"))).alias("cls"),
         F.lit(False).alias("is_class"),
     )
     labels = instances.where(F.col("is_class")).select("dataset_id", "row_id", F.col("label_text").alias("cls"),

@@ -7,11 +7,12 @@ partitioning, so reruns and recomputed tasks give the same answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metalore.functions.hashing import md5_prefix_int
 from metalore.operators.history import catalog_tasks
+from metalore.operators.ranks import ranks_within_groups
 
 TEST_PERCENT = 33
 N_FOLDS = 10
@@ -34,9 +35,20 @@ def assign_folds(instances: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     numeric target) instances ordered by row_id are cut into ``min(n_folds, m)``
     consecutive runs whose sizes differ by at most one, larger runs first."""
     stratum = F.when(F.col("is_class"), F.col("label_text"))
-    w = Window.partitionBy("dataset_id", "_stratum").orderBy("row_id")
-    return instances.withColumn("_stratum", stratum).select(
-        "dataset_id", "row_id", (F.ntile(n_folds).over(w) - 1).cast("int").alias("fold"))
+    groups = instances.select("dataset_id", "row_id", stratum.alias("_stratum"))
+    ranked = ranks_within_groups(groups, ["dataset_id", "_stratum"], ["row_id"])
+    return ranked.select("dataset_id", "row_id", ntile_of(F.col("_rank"), F.col("_size"), n_folds).alias("fold"))
+
+
+def ntile_of(rank: Column, size: Column, n: int) -> Column:
+    """0-based tile of a 1-based ``rank`` among ``size`` rows cut into ``min(n, size)``
+    consecutive runs whose sizes differ by at most one, larger runs first."""
+    base = F.floor(size / n)
+    extra = size - base * n
+    r0 = rank - 1
+    big = extra * (base + 1)
+    tile = F.when(r0 < big, F.floor(r0 / (base + 1))).otherwise(extra + F.floor((r0 - big) / base))
+    return tile.cast("int")
 
 
 def sample_datasets(profiles: DataFrame, catalog: DataFrame, n: int = 5, seed: int = 420) -> DataFrame:
