@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from metalore.operators import columns as C
 from metalore.operators import covariance as CV
+from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
 from metalore.operators import quantiles as Q
 from metalore.operators import transforms as T
@@ -407,3 +408,24 @@ def recommend_for_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return P.recommend_for_dataset(t.recommend_requests, t.dataset_cells, t.dataset_columns,
                                    t.dataset_profiles, _kb(t))
+
+
+# ---------------------------------------------------------------- estimators
+
+def _prepared(t: Tables) -> tuple[DataFrame, DataFrame]:
+    return ES.prepared_cells(t.dataset_cells, t.dataset_columns)
+
+
+def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian naive Bayes per classification dataset, test-side predictions."""
+    return ES.gaussian_naive_bayes(*_prepared(_t(spark, tables_dir)))
+
+
+def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares with an intercept per regression dataset, test-side predictions."""
+    return ES.linear_regression(*_prepared(_t(spark, tables_dir)))
+
+
+def knn_predict(spark: SparkSession, tables_dir: str, n_neighbors: int = 5, p: int = 2) -> DataFrame:
+    """Nearest-neighbour vote or mean per dataset, test-side predictions."""
+    return ES.knn_predict(*_prepared(_t(spark, tables_dir)), n_neighbors=n_neighbors, p=p)
