@@ -19,6 +19,7 @@ from metalore.operators import columns as C
 from metalore.operators import covariance as CV
 from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
+from metalore.operators import kernels as K
 from metalore.operators import quantiles as Q
 from metalore.operators import transforms as T
 from metalore.operators import encoding as E
@@ -429,3 +430,15 @@ def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def knn_predict(spark: SparkSession, tables_dir: str, n_neighbors: int = 5, p: int = 2) -> DataFrame:
     """Nearest-neighbour vote or mean per dataset, test-side predictions."""
     return ES.knn_predict(*_prepared(_t(spark, tables_dir)), n_neighbors=n_neighbors, p=p)
+
+
+# ---------------------------------------------------------------- kernel maps
+
+def rbf_sampler(spark: SparkSession, tables_dir: str, n_components: int = 100, gamma: float = 1.0) -> DataFrame:
+    """Random Fourier features of every labelled instance (Gaussian kernel)."""
+    return K.rbf_sampler(_vectors(_t(spark, tables_dir)), n_components, gamma)
+
+
+def nystroem(spark: SparkSession, tables_dir: str, n_components: int = 10) -> DataFrame:
+    """Nystroem RBF features of every labelled instance from sampled landmarks."""
+    return K.nystroem(_vectors(_t(spark, tables_dir)), n_components)
