@@ -442,3 +442,9 @@ def rbf_sampler(spark: SparkSession, tables_dir: str, n_components: int = 100, g
 def nystroem(spark: SparkSession, tables_dir: str, n_components: int = 10) -> DataFrame:
     """Nystroem RBF features of every labelled instance from sampled landmarks."""
     return K.nystroem(_vectors(_t(spark, tables_dir)), n_components)
+
+
+def agglomerate_features(spark: SparkSession, tables_dir: str, n_clusters: int = 2) -> DataFrame:
+    """Pool each dataset's columns into Ward clusters of columns, by the mean."""
+    inp = _inputs(_t(spark, tables_dir))
+    return CV.agglomerate_features(inp.features, T.instance_vectors(inp.features, inp.instances), n_clusters)
