@@ -12,13 +12,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metalore.operators import columns as C
 from metalore.operators import covariance as CV
 from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
+from metalore.operators import ica as ICA
 from metalore.operators import kernels as K
 from metalore.operators import quantiles as Q
 from metalore.operators import transforms as T
@@ -379,9 +379,7 @@ def predict_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
     none are saved yet."""
     t = _t(spark, tables_dir)
     folder = _model_folder(spark, tables_dir)
-    try:
-        spark.read.parquet(f"{folder}/models").schema
-    except AnalysisException:
+    if MM.latest_version(spark, folder) is None:
         train_meta_model(spark, tables_dir)
     return MM.predict_improvement(spark, t.chain_queries, t.dataset_profiles, folder)
 
@@ -401,7 +399,7 @@ def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_profiles(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Compute the full profile and write it as one Parquet table."""
-    profile_datasets(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    profile_datasets(spark, tables_dir).write.parquet(out_path)
 
 
 def recommend_for_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,3 +446,9 @@ def agglomerate_features(spark: SparkSession, tables_dir: str, n_clusters: int =
     """Pool each dataset's columns into Ward clusters of columns, by the mean."""
     inp = _inputs(_t(spark, tables_dir))
     return CV.agglomerate_features(inp.features, T.instance_vectors(inp.features, inp.instances), n_clusters)
+
+
+def fast_ica(spark: SparkSession, tables_dir: str, max_iter: int = 200, tol: float = 1e-4) -> DataFrame:
+    """Independent components of each dataset's features (symmetric FastICA)."""
+    inp = _inputs(_t(spark, tables_dir))
+    return ICA.fast_ica(inp.features, T.instance_vectors(inp.features, inp.instances), max_iter, tol)

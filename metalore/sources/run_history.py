@@ -51,7 +51,7 @@ def ingest_run_history(run_log: DataFrame, catalog: DataFrame) -> tuple[DataFram
     return history, quarantine
 
 
-def write_run_history(run_log: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+def write_run_history(run_log: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the history partitioned by task to ``out_dir/history`` and rejected
     records to ``out_dir/quarantine``."""
     history, quarantine = ingest_run_history(run_log, catalog)

@@ -12,9 +12,9 @@ COLUMNS_SCHEMA = ("dataset_id bigint, position int, column_name string, data_typ
 
 
 def write_store(spark: SparkSession, folder: str, columns: list[tuple], cells: list[tuple]) -> str:
-    spark.createDataFrame(columns, COLUMNS_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame(columns, COLUMNS_SCHEMA).write.parquet(
         os.path.join(folder, "dataset_columns.parquet"))
-    spark.createDataFrame(cells, CELLS_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame(cells, CELLS_SCHEMA).write.parquet(
         os.path.join(folder, "dataset_cells.parquet"))
     return folder
 
