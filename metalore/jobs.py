@@ -452,3 +452,10 @@ def fast_ica(spark: SparkSession, tables_dir: str, max_iter: int = 200, tol: flo
     """Independent components of each dataset's features (symmetric FastICA)."""
     inp = _inputs(_t(spark, tables_dir))
     return ICA.fast_ica(inp.features, T.instance_vectors(inp.features, inp.instances), max_iter, tol)
+
+
+def mf_discriminant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical correlations, discriminant count, Wilks' lambda and Box's M ratio."""
+    inp = _inputs(_t(spark, tables_dir))
+    return CV.mf_discriminant(inp.features, T.instance_vectors(inp.features, inp.instances), inp.classes,
+                              inp.datasets)
