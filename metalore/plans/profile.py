@@ -27,7 +27,8 @@ PROFILE_COLUMNS = ["dataset_id", "measure", "value"]
 def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """``dataset_id, measure, value`` for every stored dataset and computed measure."""
     inp = materialized(ProfileInputs.build(cells, columns))
-    cov = checkpoint(CV.covariance_matrices(inp.features, instance_vectors(inp.features, inp.instances)))
+    vectors = checkpoint(instance_vectors(inp.features, inp.instances))
+    cov = checkpoint(CV.covariance_matrices(inp.features, vectors))
     n = inp.instances.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
     outliers = MF.mf_outliers(inp).select("dataset_id", F.lit("nr_outliers").alias("measure"),
                                           F.col("nr_outliers").cast("double").alias("value"))
@@ -39,6 +40,7 @@ def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
         MF.mf_cluster_centroid(inp), MF.mf_info_theory(inp, cells, columns),
         CV.mf_correlation(cov, inp.datasets), CV.mf_eigenvalues(cov, inp.datasets),
         CV.mf_dimensionality(cov, n, inp.datasets),
+        CV.mf_discriminant(inp.features, vectors, inp.classes, inp.datasets),
     ]
     # Each group runs as its own job and is written once; the union then reads
     # short lineages instead of one plan holding every group's aggregates.
@@ -60,7 +62,8 @@ def computed_vector_names() -> dict[str, list[str]]:
 # Measure names produced by ``profile_datasets`` that appear in the distance vectors.
 COMPUTED_MEASURES = {
     "c1", "c2", "t2", "t3", "t4", "nre", "sc", "ch", "vdb", "gravity", "nr_cor_attr", "nr_outliers",
-    *[f"{m}.{s}" for m in ("cor", "cov", "eigenvalues", "g_mean", "h_mean", "iq_range", "kurtosis", "mad",
+    "nr_disc", "w_lambda", "sd_ratio",
+    *[f"{m}.{s}" for m in ("can_cor", "cor", "cov", "eigenvalues", "g_mean", "h_mean", "iq_range", "kurtosis", "mad",
                            "max", "mean", "median", "min", "range", "sd", "skewness", "sparsity", "t_mean",
                            "var") for s in ("mean", "sd")],
 }
