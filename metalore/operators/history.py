@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metalore.functions.numeric import is_finite
-from metalore.functions.steps import canonical_slot, canonical_step, estimator_class, is_empty_slot
+from metalore.functions.steps import canonical_slot, canonical_step, estimator_class
 
 SLOTS = ["processor_1", "processor_2", "processor_3"]
 RUN_KEY = ["dataset_id", "k", "algorithm"] + SLOTS
