@@ -176,6 +176,11 @@ def mf_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.mf_moments(_inputs(_t(spark, tables_dir)))
 
 
+def mf_normality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric columns per dataset that a normality test does not reject at 5%."""
+    return MF.mf_normality(_inputs(_t(spark, tables_dir)))
+
+
 def mf_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.mf_quantiles(_inputs(_t(spark, tables_dir)))
 

@@ -224,6 +224,49 @@ def mf_outliers(inp: ProfileInputs) -> DataFrame:
         "dataset_id", F.coalesce(F.col("nr_outliers"), F.lit(0)).cast("bigint").alias("nr_outliers"))
 
 
+def normality_pvalues(features: DataFrame) -> DataFrame:
+    """Per column: ``n`` and the D'Agostino-Pearson omnibus p-value ``p_norm``.
+
+    The test combines the transformed sample skewness (D'Agostino 1970) and
+    kurtosis (Anscombe & Glynn 1983) into K^2, chi-squared with two degrees of
+    freedom, so ``p = exp(-K^2 / 2)``.  It needs only the column's first four
+    moments, which Spark aggregates partially on every task; no column is
+    sorted or gathered.  Columns with fewer than 8 values or no spread get a
+    NULL p-value (the test is undefined there).
+    """
+    g = features.groupBy(*COL).agg(
+        F.count("x").alias("n"), F.skewness("x").alias("g1"), F.kurtosis("x").alias("g2"), F.stddev_pop("x").alias("s"))
+    n = F.col("n").cast("double")
+    # skewness part
+    y0 = F.col("g1") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (beta2 - 1)) - 1
+    delta = 1 / F.sqrt(0.5 * F.ln(w2))
+    alpha = F.sqrt(2.0 / (w2 - 1))
+    y = F.when(y0 == 0, F.lit(1.0)).otherwise(y0) / alpha
+    z_skew = delta * F.ln(y + F.sqrt(y * y + 1))
+    # kurtosis part (Pearson kurtosis b2 = g2 + 3)
+    e = 3.0 * (n - 1) / (n + 1)
+    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    xk = (F.col("g2") + 3 - e) / F.sqrt(var_b2)
+    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
+    denom = 1 + xk * F.sqrt(2 / (a - 4.0))
+    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), F.lit(1.0 / 3.0))
+    z_kurt = (1 - 2 / (9.0 * a) - term2) / F.sqrt(2 / (9.0 * a))
+    k2 = z_skew * z_skew + z_kurt * z_kurt
+    ok = (F.col("n") >= 8) & (F.col("s") > 0) & (denom != 0)
+    return g.select(*COL, "n", F.when(ok, F.exp(-k2 / 2)).alias("p_norm"))
+
+
+def mf_normality(inp: ProfileInputs, level: float = 0.05) -> DataFrame:
+    """Number of numeric columns whose normality is not rejected at ``level``."""
+    p = normality_pvalues(inp.features)
+    per_ds = p.groupBy("dataset_id").agg(F.count(F.when(F.col("p_norm") > level, 1)).alias("nr_norm"))
+    return inp.datasets.join(per_ds, "dataset_id", "left").select(
+        "dataset_id", F.coalesce(F.col("nr_norm"), F.lit(0)).cast("bigint").alias("nr_norm"))
+
+
 # ---------------------------------------------------------------- class geometry
 
 def class_centroids(inp: ProfileInputs) -> DataFrame:
