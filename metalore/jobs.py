@@ -22,6 +22,7 @@ from metalore.operators import ica as ICA
 from metalore.operators import kernels as K
 from metalore.operators import quantiles as Q
 from metalore.operators import transforms as T
+from metalore.operators import trees as TR
 from metalore.operators import encoding as E
 from metalore.operators import measure_groups as G
 from metalore.operators import search_space as SP
@@ -435,6 +436,14 @@ def knn_predict(spark: SparkSession, tables_dir: str, n_neighbors: int = 5, p: i
     return ES.knn_predict(*_prepared(_t(spark, tables_dir)), n_neighbors=n_neighbors, p=p)
 
 
+def decision_tree(spark: SparkSession, tables_dir: str, max_depth: int = 5, min_samples_leaf: int = 1,
+                  criterion: str = "gini") -> DataFrame:
+    """Decision tree per dataset (classification or regression by target type),
+    test-side predictions."""
+    return TR.decision_tree(*_prepared(_t(spark, tables_dir)), max_depth=max_depth,
+                            min_samples_leaf=min_samples_leaf, criterion=criterion)
+
+
 # ---------------------------------------------------------------- kernel maps
 
 def rbf_sampler(spark: SparkSession, tables_dir: str, n_components: int = 100, gamma: float = 1.0) -> DataFrame:
