@@ -20,6 +20,7 @@ from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
 from metalore.operators import ica as ICA
 from metalore.operators import kernels as K
+from metalore.operators import logistic as LR
 from metalore.operators import quantiles as Q
 from metalore.operators import transforms as T
 from metalore.operators import trees as TR
@@ -444,6 +445,12 @@ def decision_tree(spark: SparkSession, tables_dir: str, max_depth: int = 5, min_
                             min_samples_leaf=min_samples_leaf, criterion=criterion)
 
 
+def logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
+    """L2 multinomial logistic regression per classification dataset, test-side
+    predictions with the predicted class's probability."""
+    return LR.logistic_regression(*_prepared(_t(spark, tables_dir)), c=c)
+
+
 # ---------------------------------------------------------------- kernel maps
 
 def rbf_sampler(spark: SparkSession, tables_dir: str, n_components: int = 100, gamma: float = 1.0) -> DataFrame:
