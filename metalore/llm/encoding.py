@@ -10,6 +10,7 @@ ids of the pieces joined are the ids of the text.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from metalore.llm.words import SpanHasher, byte_set, text_bytes
 _WHITE = byte_set((0x20, 0x20), (0x0A, 0x0A))
 _POINTS = byte_set((0x2C, 0x2C), (0x2E, 0x2E))
 _LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
-#: New pieces encoded in one call.
-_JOINED_PIECES = 20_000
+#: New pieces encoded as one text.
+_JOINED_PIECES = 200
 
 
 def piece_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -80,7 +81,14 @@ class TextEncoder:
         data, edges = text_bytes(texts)
         starts = piece_starts(data, edges)
         ends = np.append(starts[1:], len(data))[:len(starts)]
-        distinct, first, places = np.unique(self.hasher.hash(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = self.hasher.hash(data, starts, ends)
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = ordered[1:] != ordered[:-1]
+        distinct, first = ordered[fresh], order[fresh]
+        places = np.empty(len(order), dtype=np.int64)
+        places[order] = np.cumsum(fresh) - 1
         found = np.searchsorted(self.known, distinct)
         found[found == len(self.known)] = 0
         new = self.known[found] != distinct if len(self.known) else np.ones(len(distinct), dtype=bool)
@@ -88,32 +96,34 @@ class TextEncoder:
             raw = data.tobytes()
             pieces = [raw[s:e] for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
             added = np.arange(len(pieces)) + len(self.lengths)
-            for i in range(0, len(pieces), _JOINED_PIECES):
-                self._learn(pieces[i:i + _JOINED_PIECES])
+            self._learn(pieces)
             known = np.concatenate([self.known, distinct[new]])
-            order = np.argsort(known, kind="stable")
-            self.known, self.numbers = known[order], np.concatenate([self.numbers, added])[order]
+            by_hash = np.argsort(known, kind="stable")
+            self.known, self.numbers = known[by_hash], np.concatenate([self.numbers, added])[by_hash]
             found = np.searchsorted(self.known, distinct)
         numbers = self.numbers[found][places] if len(places) else np.zeros(0, dtype=np.int64)
         return numbers, np.searchsorted(starts, edges)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces, as one text around a special token unless they hold it themselves.
+        """Encode new pieces, many as one text around a special token unless some hold it themselves.
 
         The library encodes what stands between special tokens as texts of their own.
         """
-        joined = self.separator.join(pieces)
-        if self.separator and joined.count(self.separator) == len(pieces) - 1:
-            ids = np.array(self.tokenizer.encode_batch_fast([joined.decode()], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self.separator_id)
-            lengths = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
-            ids = np.delete(ids, cuts)
+        texts, mark = pieces, b""
+        if self.separator and not any(self.separator in p for p in pieces):
+            mark = self.separator
+            texts = [mark.join([*pieces[i:i + _JOINED_PIECES], b""]) for i in range(0, len(pieces), _JOINED_PIECES)]
+        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        ids = [np.array(e.ids, dtype=np.uint32) for e in encoded]
+        joined = np.concatenate(ids)
+        if mark:
+            cuts = np.flatnonzero(joined == self.separator_id)
+            lengths = np.diff(cuts, prepend=-1) - 1
+            joined = np.delete(joined, cuts)
         else:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-            ids = np.fromiter((i for x in encoded for i in x), dtype=np.uint32, count=int(lengths.sum()))
+            lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, joined])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; a NULL or empty text has none."""
@@ -128,3 +138,9 @@ class TextEncoder:
         sources = (np.cumsum(self.lengths) - self.lengths)[numbers]
         ids = self.ids[np.repeat(sources - places[:-1], lengths) + np.arange(places[-1])]
         return ids, places[bounds]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this Python worker, which later tasks find with the pieces it knows."""
+    return TextEncoder(tokenizer_file)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalore.llm import decontamination, language_id, nearest, packing, secrets, token_counts, token_files
+from metalore.llm import decontamination, language_id, near_duplicates, nearest, packing, repeats, secrets, token_counts, token_files
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -52,3 +52,13 @@ def find_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def report_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in all documents, judged by how many sources have them."""
     return secrets.report_secrets(_table(spark, tables, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(_table(spark, tables, "documents"))
+
+
+def report_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are removed."""
+    return repeats.report_repeats(_table(spark, tables, "documents"))

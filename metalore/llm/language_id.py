@@ -136,3 +136,15 @@ def predict_held_out(documents: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     profiles = learn_profiles(documents.filter(~held_out))
     return identify_language(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+
+
+def keep_known_languages(documents: DataFrame, least_score: float = 0.1) -> DataFrame:
+    """Drop documents without letters and those that share next to nothing with any language's profile.
+
+    Profiles come from the documents that have a ``lang``; where none has, all documents stay.
+    """
+    profiles = learn_profiles(documents).toPandas()
+    if profiles.empty:
+        return documents
+    found = identify_language(documents, documents.sparkSession.createDataFrame(profiles))
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(documents.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metalore.llm.encoding import TextEncoder
+from metalore.llm.encoding import worker_encoder
 from metalore.llm.storage import stored
 from metalore.llm.words import text_slices
 
@@ -137,7 +137,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
     schema = "doc_id long, piece int, start long, length long, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, bounds = encoder.encode(part.column("text"))

@@ -114,3 +114,17 @@ def report_secrets(documents: DataFrame) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *(count(k.name).alias(f"n_{k.name}") for k in NAMED),
                         F.sha2(places(named), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def mask_secrets(documents: DataFrame, repository: str, owner: str, example_owners: int = 5) -> DataFrame:
+    """Overwrite credentials in ``text`` with asterisks, which keeps all other places.
+
+    Values that at least ``example_owners`` owners share are copied examples and stay.
+    """
+    keyed = documents.withColumn("text_key", F.sha2("text", 256))
+    own = lambda s: s["owners"] < example_owners
+    found = find_secrets(keyed.select("text_key", "text", F.col(repository).alias("repository"), F.col(owner).alias("owner")), "repository", "owner")
+    found = found.select("text_key", F.filter("secrets", own).alias("masked")).filter(F.size("masked") > 0).dropDuplicates(["text_key"])
+    cover = lambda text, s: F.overlay(text, F.repeat(F.lit("*"), (s["end"] - s["start"]).cast("int")), (s["start"] + 1).cast("int"))
+    masked = F.when(F.col("masked").isNotNull(), F.aggregate("masked", F.col("text"), cover)).otherwise(F.col("text"))
+    return keyed.join(found, "text_key", "left").withColumn("text", masked).select(documents.columns)

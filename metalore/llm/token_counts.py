@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metalore.llm.encoding import TextEncoder
+from metalore.llm.encoding import worker_encoder
 from metalore.llm.words import text_slices
 
 
@@ -28,7 +28,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text: str = "text",
     kept = [c for c in rows.columns if c != text]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for batch in batches:
             counts = [encoder.count(part.column(text))
                       for part in text_slices(batch, text)]

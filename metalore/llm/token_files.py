@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metalore.llm.encoding import TextEncoder
+from metalore.llm.encoding import worker_encoder
 from metalore.llm.words import text_slices
 from metalore.session import scratch_path
 
@@ -65,7 +65,7 @@ def write_token_file(documents: DataFrame, tokenizer_file: str, path: str, end_i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, chunk = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, shard, chunk = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, bounds = encoder.encode(part.column("text"))
