@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalore.llm import decontamination, language_id, near_duplicates, nearest, packing, repeats, secrets, token_counts, token_files
+from metalore.llm import decontamination, katz, language_id, near_duplicates, nearest, packing, repeats, secrets, token_counts, token_files
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def report_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed."""
     return repeats.report_repeats(_table(spark, tables, "documents"))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely a model of nine tenths of the documents finds each text."""
+    return katz.score_held_out(_table(spark, tables, "documents"))
