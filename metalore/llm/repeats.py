@@ -182,7 +182,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     least.  Two different runs are taken for one with a chance of 2^-64.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    teams = 4 * parts
+    teams = parts
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     rows = rows.withColumn("row", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
     by_team = rows.withColumn("team", (F.col("row") % teams).cast("int")).groupBy("team")
