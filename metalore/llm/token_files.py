@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,6 +57,27 @@ def unpack_planes(sizes: list[int], planes: bytes) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, np.uint32)
 
 
+def _in_order(documents: DataFrame) -> DataFrame:
+    """Deal documents to shards in ascending doc_id and sort each shard.
+
+    The shards' bounds come from doc_id alone, which spares a second reading
+    of the texts; documents of a doc_id so frequent that several bounds fall
+    on it are spread over those shards.
+    """
+    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.array(*(F.lit(i / shards) for i in range(1, shards))).cast("array<double>")
+    bounds = np.array(documents.agg(F.percentile_approx("doc_id", shares, 20 * shards)).first()[0] or [], dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def shard(doc_id: pd.Series, tie: pd.Series) -> pd.Series:
+        wanted = doc_id.to_numpy(np.int64)
+        low, high = np.searchsorted(bounds, wanted, side="left"), np.searchsorted(bounds, wanted, side="right")
+        return pd.Series(low + tie.to_numpy() % np.maximum(high - low, 1))
+
+    tied = documents.withColumn("tie", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    return (tied.repartitionById(shards, shard(F.coalesce("doc_id", F.lit(-(1 << 63))), "tie")).sortWithinPartitions("doc_id", "tie").drop("tie"))
+
+
 def write_token_file(documents: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
     """Write the ids of every whole text of ``documents`` to the new folder ``path``.
 
@@ -78,8 +100,7 @@ def write_token_file(documents: DataFrame, tokenizer_file: str, path: str, end_i
                                ("n_ids", pa.int64()), ("plane_sizes", pa.list_(pa.int32())), ("planes", pa.binary())]))
                 chunk += 1
 
-    ordered = (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-               .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie"))
+    ordered = _in_order(documents.select(F.col("doc_id").cast("long"), "text"))
     ordered.mapInArrow(encode, _CHUNK).write.option("compression", "uncompressed").parquet(f"{path}/chunks")
     spark = documents.sparkSession
     sizes = spark.read.schema(_CHUNK).parquet(f"{path}/chunks").select("shard", "chunk", "n_ids", F.size("lengths").alias("n_documents"))
