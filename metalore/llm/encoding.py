@@ -54,7 +54,7 @@ class TextEncoder:
     take more than ``max_ids`` places, so memory stays bounded on any corpus.
     """
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 2_000_000, max_ids: int = 16_000_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000, max_ids: int = 8_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Bytes hashed at a time, so that the working arrays stay in the processor's cache.
 _HASHED_BYTES = 1 << 15
 _MULTIPLIER = 0x9E3779B97F4A7C15
