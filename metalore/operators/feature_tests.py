@@ -30,21 +30,24 @@ def f_statistics(features: DataFrame, instances: DataFrame) -> DataFrame:
 
     per_class = fx.where(F.col("is_class")).groupBy(*COL_KEY, "label_text").agg(
         F.count("x").alias("n_c"), F.avg("x").alias("m_c"), (F.var_pop("x") * F.count("x")).alias("ss_c"))
-    overall = fx.where(F.col("is_class")).groupBy(*COL_KEY).agg(F.avg("x").alias("mu"))
+    overall = fx.where(F.col("is_class")).groupBy(*COL_KEY).agg(
+        F.avg("x").alias("mu"), (F.min("x") < F.max("x")).alias("varies"))
     anova = per_class.join(overall, COL_KEY).groupBy(*COL_KEY).agg(
         F.sum(F.col("n_c") * (F.col("m_c") - F.col("mu")) ** 2).alias("ssb"),
         F.sum("ss_c").alias("ssw"), F.count(F.lit(1)).alias("c"), F.sum("n_c").alias("n"),
+        F.bool_and("varies").alias("varies"),
     )
     c, n = F.col("c").cast("double"), F.col("n").cast("double")
-    defined = (F.col("c") >= 2) & (F.col("n") > F.col("c")) & ~((F.col("ssb") == 0) & (F.col("ssw") == 0))
+    defined = (F.col("c") >= 2) & (F.col("n") > F.col("c")) & F.col("varies")
     f_anova = F.when(defined & (F.col("ssw") == 0), F.lit(math.inf)).when(
         defined, (F.col("ssb") / (c - 1)) / (F.col("ssw") / (n - c)))
     anova = anova.select(*COL_KEY, f_anova.alias("f_value"), (c - 1).alias("d1"), (n - c).alias("d2"))
 
     corr = fx.where(~F.col("is_class")).groupBy(*COL_KEY).agg(
         F.covar_pop("x", "label_value").alias("_sxy"), F.stddev_pop("x").alias("_sx"),
-        F.stddev_pop("label_value").alias("_sy"), F.count("x").alias("n"))
-    corr = corr.withColumn("r", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0),
+        F.stddev_pop("label_value").alias("_sy"), F.count("x").alias("n"),
+        (F.min("x") < F.max("x")).alias("varies"))
+    corr = corr.withColumn("r", F.when(F.col("varies") & (F.col("_sx") > 0) & (F.col("_sy") > 0),
                                        F.col("_sxy") / (F.col("_sx") * F.col("_sy"))))
     r2 = F.col("r") * F.col("r")
     nn = F.col("n").cast("double")

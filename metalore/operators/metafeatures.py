@@ -236,7 +236,8 @@ def normality_pvalues(features: DataFrame) -> DataFrame:
     """
     g = features.groupBy(*COL).agg(
         F.count("x").alias("n"), F.skewness("x").alias("g1"), F.kurtosis("x").alias("g2"), F.stddev_pop("x").alias("s"))
-    n = F.col("n").cast("double")
+    # NULL below the least size, where the formulas divide by zero.
+    n = F.when(F.col("n") >= 8, F.col("n").cast("double"))
     # skewness part
     y0 = F.col("g1") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
