@@ -72,7 +72,7 @@ def find_secrets(documents: DataFrame, repository: str, owner: str, text: str =
     """
     kept = [c for c in documents.columns if c not in (text, "secrets")]
     # The text's own marks become a character that no pattern takes, which keeps all places.
-    clean = F.translate(F.coalesce(F.col(text), F.lit("")), "\x01\x02\x03", "\x00\x00\x00")
+    clean = F.translate(F.coalesce(F.col(text), F.lit("")), "\x01\x02\x03", "\x04\x04\x04")
     parts = {f"parts_{k.name}": _parts(F.col("clean_text"), k) for k in _KINDS}
     marks = F.concat(*(_marks(F.col(name), i, k) for i, (name, k) in enumerate(zip(parts, _KINDS))))
     rows = stored(documents.withColumn("clean_text", clean).withColumns(parts).select(
