@@ -31,18 +31,22 @@ class Kind:
 
 
 NAMED = (
-    Kind("assign", r"""(?=[aApPsStT])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]+", 8),
+    Kind("assign", r"""(?=[aApPsStT])(?i:pass(?:word|wd)|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]+", 8),
     Kind("access", "", "AKIA[A-Z0-9]{12,}", 16),
     Kind("hex", "", "[0-9a-f]{32,}", 32),
 )
 #: Long tokens of mixed letters and digits without a name: credentials only if one owner alone has them.
-BARE = Kind("bare", r"(?<![A-Za-z0-9+/_=-])", "(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}+", 24)
+BARE = Kind("bare", r"(?<![A-Za-z0-9+/_=-])", "(?=[A-Za-z0-9+/_-]{24})(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]++", 24)
 _KINDS = (*NAMED, BARE)
 
 
 def _parts(text: Column, kind: Kind) -> Column:
-    """The text cut before each match; a match's lead and value end with marks of their own."""
-    return F.split(F.regexp_replace(text, f"({kind.lead})({kind.value})", "\x01$1\x02$2\x03"), "\x01")
+    """The text cut before each match; a match's lead and value end with marks of their own.
+
+    NULL for a text without a match, which is only searched, never copied.
+    """
+    marked = F.regexp_replace(text, f"({kind.lead})({kind.value})", "\x01$1\x02$2\x03")
+    return F.when(text.rlike(kind.lead + kind.value), F.split(marked, "\x01"))
 
 
 def _marks(parts: Column, number: int, kind: Kind) -> Column:
@@ -57,7 +61,7 @@ def _marks(parts: Column, number: int, kind: Kind) -> Column:
             F.when(matched, F.length(part) - 2).otherwise(F.length(part)).cast("long").alias("stretch"),
             F.when(matched & (F.length(value) >= kind.shortest), F.sha2(value, 256)).alias("value"))
 
-    return F.transform(F.when(F.size(parts) > 1, parts).otherwise(F.array().cast("array<string>")), mark)
+    return F.transform(F.coalesce(parts, F.array().cast("array<string>")), mark)
 
 
 def find_secrets(documents: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
@@ -72,7 +76,9 @@ def find_secrets(documents: DataFrame, repository: str, owner: str, text: str =
     """
     kept = [c for c in documents.columns if c not in (text, "secrets")]
     # The text's own marks become a character that no pattern takes, which keeps all places.
-    clean = F.translate(F.coalesce(F.col(text), F.lit("")), "\x01\x02\x03", "\x04\x04\x04")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    marked = F.contains(whole, F.lit("\x01")) | F.contains(whole, F.lit("\x02")) | F.contains(whole, F.lit("\x03"))
+    clean = F.when(marked, F.translate(whole, "\x01\x02\x03", "\x04\x04\x04")).otherwise(whole)
     parts = {f"parts_{k.name}": _parts(F.col("clean_text"), k) for k in _KINDS}
     marks = F.concat(*(_marks(F.col(name), i, k) for i, (name, k) in enumerate(zip(parts, _KINDS))))
     rows = stored(documents.withColumn("clean_text", clean).withColumns(parts).select(
