@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -35,6 +36,15 @@ _PART_KEYS = 4_000_000
 _PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Places and counts take few of their bits; hashes are stored as they are."""
+    return zstandard.compress(values.tobytes())
+
+
+def _unpacked(data: bytes, kind: type | np.dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def sliced(documents: DataFrame) -> DataFrame:
     """Cut ``documents`` (row, learned, text) into slices of one row each.
 
@@ -51,7 +61,7 @@ def sliced(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "rows": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("row")),
                     "n": [len(tokens)], "learned": [learned.tobytes()], "sizes": [(np.diff(words.bounds) + 1).astype(np.int64).tobytes()],
-                    "vocabulary": [vocabulary.tobytes()], "tokens": [tokens.astype(np.int32).tobytes()]})
+                    "vocabulary": [vocabulary.tobytes()], "tokens": [_packed(tokens.astype(np.int32))]})
 
     schema = StructType().add("rows", ArrayType(documents.schema["row"].dataType)).add("n", "long")
     for name in ("learned", "sizes", "vocabulary", "tokens"):
@@ -71,7 +81,7 @@ class Slice:
     @classmethod
     def read(cls, row: dict) -> Slice:
         return cls(np.frombuffer(row["learned"], bool), np.frombuffer(row["sizes"], np.int64),
-                   np.frombuffer(row["vocabulary"], np.uint64), np.frombuffer(row["tokens"], np.int32))
+                   np.frombuffer(row["vocabulary"], np.uint64), _unpacked(row["tokens"], np.int32))
 
     def learned_tokens(self) -> np.ndarray:
         return np.repeat(self.learned, self.sizes)
@@ -111,7 +121,7 @@ def _totals(slices: DataFrame, shares: Callable[[dict], tuple[np.ndarray, np.nda
                 yield pa.RecordBatch.from_pydict({
                     "slice": pa.array([row["slice"]] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
                     "keys": [keys[a:b].tobytes() for a, b in zip(edges, edges[1:])],
-                    "amounts": [amounts[a:b].tobytes() for a, b in zip(edges, edges[1:])], "kind": [amounts.dtype.str] * parts})
+                    "amounts": [_packed(amounts[a:b]) for a, b in zip(edges, edges[1:])], "kind": [amounts.dtype.str] * parts})
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("slice")  # The same slice is first if a lost task runs again.
@@ -119,7 +129,7 @@ def _totals(slices: DataFrame, shares: Callable[[dict], tuple[np.ndarray, np.nda
         edges = np.cumsum([0] + [len(c) for c in chunks])
         keys = np.concatenate(chunks)
         kind = np.dtype(table["kind"][0].as_py())
-        amounts = np.concatenate([np.frombuffer(a.as_py(), kind) for a in table["amounts"]])
+        amounts = np.concatenate([_unpacked(a.as_py(), kind) for a in table["amounts"]])
         if len(keys):
             amounts = amounts.reshape(len(keys), -1)
             order = np.argsort(keys, kind="stable")
@@ -132,8 +142,8 @@ def _totals(slices: DataFrame, shares: Callable[[dict], tuple[np.ndarray, np.nda
             first, totals, whole = np.zeros(0, bool), amounts, np.zeros(0, np.int64)
         tally = np.bincount(np.minimum(whole, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1:-1]
         facts = [int(whole.sum()), int((whole > 0).sum()), *map(int, tally)]
-        return pa.table({"slice": table["slice"], "part": table["part"], "sums": [totals[a:b].tobytes() for a, b in zip(edges, edges[1:])],
-                         "first": [first[a:b].tobytes() for a, b in zip(edges, edges[1:])],
+        return pa.table({"slice": table["slice"], "part": table["part"], "sums": [_packed(totals[a:b]) for a, b in zip(edges, edges[1:])],
+                         "first": [_packed(first[a:b]) for a, b in zip(edges, edges[1:])],
                          "facts": [facts] + [[0] * len(facts)] * (table.num_rows - 1)})
 
     asked = slices.mapInArrow(ask, "slice long, part long, keys binary, amounts binary, kind string")
@@ -143,7 +153,7 @@ def _totals(slices: DataFrame, shares: Callable[[dict], tuple[np.ndarray, np.nda
 
 
 def _joined(answers: list[dict], field: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(a[field] for a in answers), kind)
+    return np.concatenate([_unpacked(a[field], kind) for a in answers])
 
 
 def _facts(totals: DataFrame) -> tuple[int, int, dict[int, int]]:
