@@ -37,7 +37,7 @@ from metalore.plans import profile as P
 from metalore.plans import recommend as R
 from metalore.sources.run_history import ingest_run_history as _ingest_runs
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
-from metalore.session import scratch_path
+from metalore.session import state_path
 from metalore.sources.tables import Tables, table_path
 from metalore.streaming import ingest as ST
 
@@ -344,10 +344,10 @@ def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- continuous ingest
 
 def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Output and progress folder of a streaming job, under the session's
+    """Output and progress folder of a streaming job, under the configured
     checkpoint folder and keyed by its input folder, so a later run resumes."""
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return scratch_path(spark, f"{job}-{digest}")
+    return state_path(spark, f"{job}-{digest}")
 
 
 def stream_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:

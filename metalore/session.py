@@ -38,8 +38,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is set.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins.  Only a session without one (a local test run) gets a fresh
-    temporary folder.
+    always wins.  Only a local session without one gets a fresh temporary folder;
+    elsewhere executors couldn't share it, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="metalore-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
@@ -60,7 +62,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _under(folder: str, name: str) -> str:
+    return os.path.join(folder, name) if "://" not in folder else folder.rstrip("/") + "/" + name
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables written by a job."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+    return _under(ensure_checkpoint_dir(spark), name)
+
+
+def state_path(spark: SparkSession, name: str) -> str:
+    """A path for what later sessions need again: stream progress, saved models.
+
+    Spark gives every session a new folder inside the configured one; this path
+    lies beside those folders, so it stays the same.
+    """
+    return _under(ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0], name)
