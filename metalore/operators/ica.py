@@ -17,6 +17,7 @@ aggregated number) falls below the tolerance.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,7 +86,10 @@ def _sum_arrays(df: DataFrame, col: str) -> DataFrame:
 
 
 def fast_ica(features: DataFrame, vectors: DataFrame, max_iter: int = 200, tol: float = 1e-4) -> DataFrame:
-    """``dataset_id, row_id, vector``: each instance's independent-component scores."""
+    """``dataset_id, row_id, vector``: each instance's independent-component scores.
+
+    Datasets that don't converge within ``max_iter`` passes keep their last
+    components, and a warning says how many there are."""
     means = dataset_means(features)
     cov = covariance_matrices(features, vectors)
     dec = eigen_decompositions(cov)
@@ -112,6 +116,9 @@ def fast_ica(features: DataFrame, vectors: DataFrame, max_iter: int = 200, tol:
         worst = w_table.agg(F.max("change")).first()[0]
         if worst is None or worst <= tol:
             break
+    else:
+        left = w_table.where(F.col("change") > tol).count()
+        warnings.warn(f"the components of {left} datasets did not converge within {max_iter} passes")
     w = F.col("w")
     scores = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.aggregate(
         F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda acc, j: acc + F.element_at(w, i * n + j + 1) *

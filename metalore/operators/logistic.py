@@ -21,6 +21,7 @@ probability (ties to the smallest label) and that probability.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,7 +126,10 @@ def _step(c: float, tol: float):
 
 def fit(rows: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-6) -> DataFrame:
     """``dataset_id, k, d, w``: row-major ``k x (d + 1)`` coefficients with the
-    intercept last in each row."""
+    intercept last in each row.
+
+    A dataset that doesn't converge within ``max_iter`` passes gets the last
+    accepted point, and a warning says how many there are."""
     train = checkpoint(rows.where((F.col("side") == "train") & F.col("y").isNotNull()).select(
         DS, "x", "y"))
     state = checkpoint(rows.select(DS, "k", "d").distinct().select(
@@ -137,7 +141,10 @@ def fit(rows: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-6)
         state = checkpoint(joined.groupBy(DS).applyInPandas(_step(c, tol), STATE))
         if state.where(~F.col("done")).isEmpty():
             break
-    return state.select(DS, "k", "d", "w")
+    else:
+        warnings.warn(f"{state.where(~F.col('done')).count()} logistic regressions stopped after {max_iter} passes without converging")
+    # ``w`` may be a trial point that was not yet accepted.
+    return state.select(DS, "k", "d", F.coalesce("base", "w").alias("w"))
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:

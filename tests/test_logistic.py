@@ -59,3 +59,12 @@ def test_odd_tables_give_one_row_per_test_instance(spark, odd):
 def test_rejects_c_out_of_range(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.logistic_regression(spark, sf0001, c=30.0)
+
+
+def test_stopped_fit_is_reported_and_keeps_the_accepted_point(spark):
+    rows = spark.createDataFrame(
+        [(1, i, "train", [float(i)], int(i > 3), 2, 1) for i in range(8)],
+        "dataset_id long, row_id long, side string, x array<double>, y int, k int, d int")
+    with pytest.warns(UserWarning, match="1 logistic regressions stopped"):
+        stopped = LR.fit(rows, max_iter=1).first()
+    assert stopped.w == [0.0] * 4  # The first pass only accepts the starting point.
