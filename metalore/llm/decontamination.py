@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,18 +173,23 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
 
     Columns stay as they are, and so do documents without a passage.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place, texts = batch.schema.get_field_index("text"), batch.column("text").to_pylist()
-            for i, found in enumerate(batch.column("found").to_pylist()):
-                if found["spans"]:
-                    raw, kept, last = texts[i].encode(), [], 0
-                    for span in found["spans"]:
-                        kept.append(raw[last:span["first_byte"]])
-                        last = span["end_byte"]
-                    texts[i] = b"".join([*kept, raw[last:]]).decode()
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
-
     found = find_benchmark_passages(documents, benchmark, window)
-    whole = found.filter(F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"]) < F.greatest("found.n_words", F.lit(1)))
-    return whole.mapInArrow(cut, whole.schema).drop("found")
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    whole = found.filter(hit < F.greatest("found.n_words", F.lit(1)))
+    text = F.when(F.size("found.spans") > 0, _without_spans(F.col("text"), F.col("found.spans"))).otherwise(F.col("text"))
+    return whole.withColumn("text", text).drop("found")
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    """What stands before, between and after ``spans``, joined.
+
+    Spans end at ASCII separators or at the text's ends, so no character is cut.
+    """
+    def rest(raw: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0).cast("long")), spans["end_byte"])
+        ends = F.concat(spans["first_byte"], F.array(F.octet_length(raw).cast("long")))
+        parts = F.zip_with(begins, ends, lambda a, b: F.substr(raw, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+        return F.array_join(parts, "")
+
+    # A one-element array, so that the text's bytes are made once and not for each part.
+    return F.get(F.transform(F.array(text.cast("binary")), rest), F.lit(0))
