@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from metalore.plans import knowledge_base as KB
 from metalore.plans import meta_model as MM
 from metalore.plans import profile as P
 from metalore.plans import recommend as R
-from metalore.sources.run_history import ingest_run_history as _ingest_runs
+from metalore.sources.run_history import write_run_history
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
+from metalore.sources.search_logs import write_search_logs
 from metalore.session import state_path
 from metalore.sources.tables import Tables, table_path
 from metalore.streaming import ingest as ST
@@ -90,14 +92,23 @@ def select_catalog_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.select_catalog_datasets(_t(spark, tables_dir).dataset_catalog)
 
 
-def ingest_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of ``job``, where later sessions find it."""
+    return state_path(spark, f"{job}-{uuid.uuid4().hex}")
+
+
+def ingest_run_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the run history by task and the rejected records to ``out_dir``
+    (a new folder by default) and return the history."""
     t = _t(spark, tables_dir)
-    return _ingest_runs(t.run_log, t.dataset_catalog)[0]
+    return write_run_history(t.run_log, t.dataset_catalog, out_dir or _output_folder(spark, "run_history"))
 
 
-def ingest_search_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_search_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the evaluations by task and the rejected lines to ``out_dir``
+    (a new folder by default) and return the evaluations."""
     t = _t(spark, tables_dir)
-    return _ingest_logs(t.search_log_lines, t.dataset_catalog)[0]
+    return write_search_logs(t.search_log_lines, t.dataset_catalog, out_dir or _output_folder(spark, "search_logs"))
 
 
 def search_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +116,11 @@ def search_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KB.search_progress(_ingest_logs(t.search_log_lines, t.dataset_catalog)[0])
 
 
-def build_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kb(_t(spark, tables_dir))
+def build_knowledge_base(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the knowledge base by task and its datasets' profiles to ``out_dir``
+    (a new folder by default) and return the knowledge base."""
+    t = _t(spark, tables_dir)
+    return KB.write_knowledge_base(_kb(t), t.dataset_profiles, out_dir or _output_folder(spark, "knowledge_base"))
 
 
 # ---------------------------------------------------------------- recommendation
@@ -312,6 +326,13 @@ def approx_quantile_profile(spark: SparkSession, tables_dir: str, rel_error: flo
                                      C.numeric_feature_columns(t.dataset_columns), rel_error)
 
 
+def exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles of every numeric feature column, however large."""
+    t = _t(spark, tables_dir)
+    return Q.exact_quartiles(C.numeric_feature_cells(t.dataset_cells, t.dataset_columns),
+                             C.numeric_feature_columns(t.dataset_columns))
+
+
 # ---------------------------------------------------------------- covariance structure
 
 def _covariance(t: Tables) -> tuple[ProfileInputs, DataFrame]:

@@ -12,6 +12,7 @@ Profiling works on three tables derived once per job from the stored cells:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +47,19 @@ def class_sort_key(cls: F.Column, is_class: F.Column) -> F.Column:
 class ProfileInputs:
     datasets: DataFrame     # dataset_id of every stored dataset
     instances: DataFrame    # dataset_id, row_id, is_class, label_text, label_value
-    classes: DataFrame      # dataset_id, row_id, cls, is_class
     features: DataFrame     # dataset_id, row_id, column_name, position, x
 
+    @cached_property
+    def classes(self) -> DataFrame:
+        """``dataset_id, row_id, cls, is_class``; numeric targets are ranked only when asked for."""
+        return instance_classes(self.instances)
+
     @classmethod
     def build(cls, cells: DataFrame, columns: DataFrame) -> "ProfileInputs":
         instances = labelled_instances(cells, columns)
         return cls(
             datasets=columns.select("dataset_id").distinct(),
             instances=instances,
-            classes=instance_classes(instances),
             features=imputed_features(cells, columns),
         )
 
@@ -70,9 +74,10 @@ def materialized(inp: ProfileInputs) -> ProfileInputs:
     """
     from metalore.session import checkpoint
 
-    return ProfileInputs(
+    written = ProfileInputs(
         datasets=checkpoint(inp.datasets),
         instances=checkpoint(inp.instances),
-        classes=checkpoint(inp.classes),
         features=checkpoint(inp.features),
     )
+    written.classes = checkpoint(written.classes)
+    return written

@@ -1,25 +1,17 @@
 """Exact and approximate quantiles per group.
 
-Exact quantiles use Spark's ``percentile`` aggregate: position ``(n-1)q`` of
-the sorted values with linear interpolation.  It aggregates map-side into
-value counts, so a group's cost is bounded by its number of distinct values.
-For very large groups, ``approx_quantiles`` uses ``percentile_approx`` with a
-stated rank error instead.
+Exact quantiles rank each group's distinct values with their counts, spread
+over range partitions, so neither a large group nor a very common value ends
+up in one task.  ``approx_quantiles`` uses ``percentile_approx`` with a stated
+rank error instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def exact_quantile(value: Column, q: float) -> Column:
-    """Aggregate expression: the exact q-quantile of ``value`` (NULLs ignored)."""
-    return F.percentile(value, F.lit(q))
-
-
-def exact_median(value: Column) -> Column:
-    return exact_quantile(value, 0.5)
+from metalore.session import checkpoint
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
@@ -51,59 +43,76 @@ def approx_quantile_profile(feature_cells: DataFrame, feature_columns: DataFrame
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    rel_error: float = 1e-3) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Exact quantiles per group without gathering a whole group in one task.
 
     The q-quantile is the value at position ``(n-1)q`` of the sorted non-NULL
     values, interpolating linearly between the two neighbouring ranks (the
-    definition of Spark's ``percentile``).  Two passes:
+    definition of Spark's ``percentile``).
 
-    1. one mergeable aggregate per group: the count, extremes and approximate
-       quantiles at ``q -/+ 3 rel_error`` from a sketch whose rank error is
-       ``rel_error / 10``, so the two bounds are guaranteed to enclose the
-       target ranks; small groups use their extremes as bounds;
-    2. the values between the bounds (about ``6 rel_error n`` per group and
-       probability) are ranked exactly, offset by the count of values below
-       the lower bound, which is another map-side combined aggregate.
+    Values are counted first (combined on the map side), then the distinct
+    values are range-partitioned by group and value and written once, so the
+    partition of each is fixed.  The sizes of a group's slices tell which slice
+    holds a wanted rank; only those slices are ranked, each by itself.
 
-    Output: ``keys`` plus one column ``q0, q1, ...`` per probability.
+    Output: ``keys``, the number of values ``n_values``, and one column
+    ``q0, q1, ...`` per probability.  Groups without a value are left out.
     """
-    x = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
-    accuracy = int(10 / rel_error)
-    small = int(20 / rel_error)
-    lows = [max(0.0, p - 3 * rel_error) for p in probs]
-    highs = [min(1.0, p + 3 * rel_error) for p in probs]
-    stats = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"),
-        F.percentile_approx("_x", lows + highs, accuracy).alias("_b"))
-    m = len(probs)
-    use_extremes = F.col("_n") <= small
-    bounds = stats.select(
-        *keys, "_n",
-        F.array(*[F.when(use_extremes, F.col("_min")).otherwise(F.col("_b")[i]) for i in range(m)]).alias("_lo"),
-        F.array(*[F.when(use_extremes, F.col("_max")).otherwise(F.col("_b")[m + i]) for i in range(m)]).alias("_hi"))
-    # Each value meets its group's bounds once (AQE broadcasts the per-group
-    # table when its measured size allows, and splits skewed groups otherwise).
-    tagged = x.join(bounds, keys)
-    below = tagged.groupBy(*keys).agg(
-        *[F.count(F.when(F.col("_x") < F.col("_lo")[i], 1)).alias(f"_below{i}") for i in range(m)])
-    in_band = F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
-                       lambda i: (F.col("_x") >= F.element_at("_lo", i + 1)) & (F.col("_x") <= F.element_at("_hi", i + 1)))
-    band = tagged.select(*keys, "_n", "_x", F.explode(in_band).alias("i"))
-    offsets = below.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.col(f"_below{i}").alias("_below"))
-        for i, p in enumerate(probs)])).alias("_o")).select(*keys, "_o.*")
-    pos = (F.col("_n") - 1) * F.col("p")
-    w = Window.partitionBy(*keys, "i").orderBy("_x")
-    ranked = band.join(offsets, keys + ["i"]).select(
-        *keys, "i", "_x", F.floor(pos).cast("long").alias("r0"), (pos - F.floor(pos)).alias("frac"),
-        (F.row_number().over(w) - 1 + F.col("_below")).alias("_r"))
-    picked = ranked.where((F.col("_r") == F.col("r0")) | (F.col("_r") == F.col("r0") + 1)).groupBy(
-        *keys, "i").agg(
-        F.max(F.when(F.col("_r") == F.col("r0"), F.col("_x"))).alias("_v0"),
-        F.max(F.when(F.col("_r") == F.col("r0") + 1, F.col("_x"))).alias("_v1"),
-        F.first("frac").alias("frac"))
-    v = F.when(F.col("_v1").isNull() | (F.col("frac") == 0), F.col("_v0")).otherwise(
-        F.col("_v0") + F.col("frac") * (F.col("_v1") - F.col("_v0")))
-    values = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, v)).alias(f"q{i}") for i in range(m)])
-    return stats.select(*keys).join(values, keys, "left")
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As one struct, group keys that are NULL join like any other.
+    counts = df.where(F.col(value).isNotNull()).groupBy(
+        F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = checkpoint(counts.repartitionByRange(n, "_g", "_x").withColumn("_pid", F.spark_partition_id()))
+
+    group = Window.partitionBy("_g")
+    slices = ranged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_in")).select(
+        "_g", "_pid", (F.sum("_in").over(group.orderBy("_pid")) - F.col("_in")).alias("_before"), "_in",
+        F.sum("_in").over(group).alias("n_values"))
+    positions = [(F.col("n_values") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [(F.floor(pos), F.ceil(pos)) for pos in positions]
+    holds = F.lit(False)
+    for low, high in ranks:
+        holds = holds | ((high >= F.col("_before")) & (low < F.col("_before") + F.col("_in")))
+
+    end = F.col("_before") + F.sum("_c").over(Window.partitionBy("_g", "_pid").orderBy("_x"))
+    placed = ranged.join(slices.where(holds), ["_g", "_pid"]).withColumn("_end", end)
+
+    def value_at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_x")))
+
+    found = placed.groupBy("_g", "n_values").agg(
+        *[value_at(rank).alias(f"_{side}{i}") for i, pair in enumerate(ranks) for side, rank in zip(("low", "high"), pair)])
+    between = [F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+        F.col(f"_low{i}") + (pos - F.floor(pos)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i, pos in enumerate(positions)]
+    return found.select("_g.*", "n_values", *between)
+
+
+def exact_quartiles(feature_cells: DataFrame, feature_columns: DataFrame) -> DataFrame:
+    """Exact quartiles of every numeric feature column and its number of observed values.
+
+    One row per column and ``q``; the value is NULL where nothing was observed.
+    """
+    keys = ["dataset_id", "column_name"]
+    quartiles = [0.25, 0.5, 0.75]
+    found = exact_quantiles(feature_cells, keys, "x", quartiles)
+    rows = F.explode(F.array(*[F.struct(F.lit(q).alias("q"), F.col(f"q{i}").alias("value")) for i, q in enumerate(quartiles)]))
+    return feature_columns.select(*keys).distinct().join(found, keys, "left").select(
+        *keys, F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"), rows.alias("_r")).select(
+        *keys, "_r.q", "n_values", "_r.value")
+
+
+#: What ``exact_quartiles`` returns for the stored datasets, as DuckDB SQL.
+EXACT_QUARTILES_SQL = """
+SELECT f.dataset_id, f.column_name, p.q,
+       count(c.num_value) FILTER (WHERE isfinite(c.num_value)) AS n_values,
+       CASE p.q WHEN 0.25 THEN quantile_cont(c.num_value, 0.25) FILTER (WHERE isfinite(c.num_value))
+                WHEN 0.5 THEN quantile_cont(c.num_value, 0.5) FILTER (WHERE isfinite(c.num_value))
+                ELSE quantile_cont(c.num_value, 0.75) FILTER (WHERE isfinite(c.num_value)) END AS value
+FROM (SELECT DISTINCT dataset_id, column_name FROM dataset_columns
+      WHERE NOT is_target AND data_type = 'numeric' AND NOT is_categorical) f
+CROSS JOIN (SELECT unnest([0.25, 0.5, 0.75])::DOUBLE AS q) p
+LEFT JOIN dataset_cells c ON c.dataset_id = f.dataset_id AND c.column_name = f.column_name
+GROUP BY f.dataset_id, f.column_name, p.q
+"""

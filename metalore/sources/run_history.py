@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from metalore.functions.numeric import finite
 from metalore.functions.steps import canonical_slot, canonical_step
 from metalore.operators.history import SLOTS, THRESHOLDS, catalog_tasks
+from metalore.sources.tables import write_by_task
 
 RUN_COLUMNS = ["dataset_id", "algorithm", "k", "processor_1", "processor_2", "processor_3", "score",
                "cpu_time", "logged_at"]
@@ -51,9 +52,9 @@ def ingest_run_history(run_log: DataFrame, catalog: DataFrame) -> tuple[DataFram
     return history, quarantine
 
 
-def write_run_history(run_log: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+def write_run_history(run_log: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write the history partitioned by task to ``out_dir/history`` and rejected
-    records to ``out_dir/quarantine``."""
+    records to ``out_dir/quarantine``; returns the written history."""
     history, quarantine = ingest_run_history(run_log, catalog)
-    history.write.mode(mode).partitionBy("task").parquet(f"{out_dir}/history")
     quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    return write_by_task(history, f"{out_dir}/history", mode)

@@ -42,3 +42,9 @@ class Tables:
         if name in TABLE_NAMES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def write_by_task(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet partitioned by its column ``task`` and read it back, columns in the same order."""
+    df.write.mode(mode).partitionBy("task").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

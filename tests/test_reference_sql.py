@@ -8,6 +8,7 @@ from helpers import assert_same_rows, duckdb_over
 from metalore import jobs
 from metalore.operators import columns as C
 from metalore.operators import history as H
+from metalore.operators import quantiles as Q
 
 CASES = [
     (jobs.best_score_runs, H.BEST_SCORE_RUNS_SQL),
@@ -17,6 +18,7 @@ CASES = [
     (jobs.column_roles, C.COLUMN_ROLES_SQL),
     (jobs.impute_numeric, C.IMPUTE_NUMERIC_SQL),
     (jobs.impute_categorical, C.IMPUTE_CATEGORICAL_SQL),
+    (jobs.exact_quantiles, Q.EXACT_QUARTILES_SQL),
 ]
 
 
