@@ -30,13 +30,12 @@ def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
     vectors = checkpoint(instance_vectors(inp.features, inp.instances))
     cov = checkpoint(CV.covariance_matrices(inp.features, vectors))
     n = inp.instances.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
-    outliers = MF.mf_outliers(inp).select("dataset_id", F.lit("nr_outliers").alias("measure"),
-                                          F.col("nr_outliers").cast("double").alias("value"))
-    gravity = MF.mf_gravity(inp).select("dataset_id", F.lit("gravity").alias("measure"),
-                                        F.col("gravity").alias("value"))
+    single = [wide.select("dataset_id", F.lit(name).alias("measure"), F.col(name).cast("double").alias("value"))
+              for name, wide in (("nr_outliers", MF.mf_outliers(inp)), ("nr_norm", MF.mf_normality(inp)),
+                                 ("gravity", MF.mf_gravity(inp)))]
     groups = [
         MF.mf_general(inp, cells, columns), MF.mf_class_balance(inp), MF.mf_moments(inp),
-        MF.mf_quantiles(inp), MF.mf_means(inp), MF.mf_sparsity(inp), outliers, gravity,
+        MF.mf_quantiles(inp), MF.mf_means(inp), MF.mf_sparsity(inp), *single,
         MF.mf_cluster_centroid(inp), MF.mf_info_theory(inp, cells, columns),
         CV.mf_correlation(cov, inp.datasets), CV.mf_eigenvalues(cov, inp.datasets),
         CV.mf_dimensionality(cov, n, inp.datasets),
@@ -62,7 +61,7 @@ def computed_vector_names() -> dict[str, list[str]]:
 # Measure names produced by ``profile_datasets`` that appear in the distance vectors.
 COMPUTED_MEASURES = {
     "c1", "c2", "t2", "t3", "t4", "nre", "sc", "ch", "vdb", "gravity", "nr_cor_attr", "nr_outliers",
-    "nr_disc", "w_lambda", "sd_ratio",
+    "nr_norm", "nr_disc", "w_lambda", "sd_ratio",
     *[f"{m}.{s}" for m in ("can_cor", "cor", "cov", "eigenvalues", "g_mean", "h_mean", "iq_range", "kurtosis", "mad",
                            "max", "mean", "median", "min", "range", "sd", "skewness", "sparsity", "t_mean",
                            "var") for s in ("mean", "sd")],
