@@ -6,6 +6,10 @@ estimates the similarity of two sets.  Minima are banded, and documents that
 agree on a whole band become candidates, each with its neighbours in the
 band's order rather than with the whole bucket.  Candidates are checked first
 on their signatures and then on their full sets.
+
+Large buckets that these links leave in several parts are searched again by
+prefix filter: with shingles in one order, rare ones first, two similar sets
+share one near the start of both.
 """
 
 from __future__ import annotations
@@ -24,6 +28,12 @@ from metalore.llm.words import WHITE_SPACE, WordSplitter, mix, text_slices, wind
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
 _HASHES = BANDS * BAND_ROWS
+#: Buckets of up to so many nodes have all their pairs compared.
+_SMALL_BUCKET = 3
+#: Large buckets are sorted in so many parts.
+_BUCKET_PARTS = 64
+#: Shingles are counted by so many bits of their hash, so that the counts fit in every task.
+_SLOT_BITS = 20
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 32, _HASHES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, _HASHES, dtype=np.uint32)
@@ -74,19 +84,90 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that agree on a band: each with the bucket's first and with the one before it.
+    """Pairs of nodes that agree on a band: each with the first of its part of the bucket and with the one before it.
 
-    Buckets are ordered by the next band, so that nodes which agree on that too stand side by side.
+    Buckets are ordered by the next band, so that nodes which agree on that too stand side by side.  The first
+    nodes of all parts of a bucket form one more part, which is the whole bucket when that is small.
     """
     each = nodes.select("node", F.posexplode("keys").alias("band", "key"), F.col("keys").alias("keys"))
-    each = each.select("node", "band", "key", F.get("keys", (F.col("band") + 1) % BANDS).alias("next"))
-    bucket = Window.partitionBy("key", "band").orderBy("next", "node")
-    near = each.select("node", F.first("node").over(bucket).alias("first"), F.lag("node").over(bucket).alias("previous"))
-    near = near.filter(F.col("previous").isNotNull())
-    pairs = near.select("node", F.explode(F.array("first", "previous")).alias("other"))
+    each = each.select("node", "band", "key", F.get("keys", (F.col("band") + 1) % BANDS).alias("next"),
+                       F.pmod("node", F.lit(_BUCKET_PARTS)).alias("part"))
+    part = Window.partitionBy("key", "band", "part").orderBy("next", "node")
+    each = each.select("*", F.lag("node").over(part).alias("before"), F.row_number().over(part).alias("place"))
+    each = each.withColumn("part", F.when(F.col("place") > _SMALL_BUCKET, F.col("part")).otherwise(-1))
+    near = each.select("node", F.first("node").over(part).alias("first"),
+                       F.when(F.col("part") < 0, F.lag("node").over(part)).otherwise(F.col("before")).alias("previous"))
+    pairs = near.select("node", F.explode(F.array("first", "previous")).alias("other")).filter("node <> other")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _unsettled(nodes: DataFrame, joined: DataFrame) -> DataFrame:
+    """Nodes, with their component, of buckets that are too large for all pairs and hold several components."""
+    each = nodes.join(joined, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.posexplode("keys").alias("band", "key"))
+    apart = each.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    apart = apart.filter((F.col("n") > _SMALL_BUCKET) & (F.col("least") < F.col("most")))
+    return each.join(apart, ["band", "key"], "left_semi").select("node", "component").distinct()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot of shingles how often it occurs, or 0 if in one component only, and its commonest component."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "shingles"):
+                own = [np.frombuffer(v.as_buffer(), np.uint64) for v in part.column("shingles")]
+                components, places = np.unique(part.column("component").to_numpy(), return_inverse=True)
+                keys = _slots(np.concatenate(own)) * len(components) + np.repeat(places, [len(v) for v in own])
+                keys, counts = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys // len(components)), pa.array(components[keys % len(components)]), pa.array(counts)],
+                                                 ["slot", "component", "n"])
+
+    counts = sets.select("component", "shingles").mapInArrow(count, "slot long, component long, n long")
+    shared = (counts.groupBy("slot", "component").agg(F.sum("n").alias("n")).groupBy("slot")
+              .agg(F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+              .filter("components > 1").select("slot", "n", "main").toArrow())
+    frequency, main = np.zeros(1 << _SLOT_BITS, np.int64), np.zeros(1 << _SLOT_BITS, np.int64)
+    slots = shared.column("slot").to_numpy()
+    frequency[slots], main[slots] = shared.column("n").to_numpy(), shared.column("main").to_numpy()
+    return frequency, main
+
+
+def _prefix_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of sets (node, component, shingles) in different components that can reach the similarity.
+
+    Sets of x <= y shingles reach p percent if they share p (x + y) / (100 + p).  So the first shared one leaves
+    at least as many in both, and is among the first x - 2 p x / (100 + p) + 1 and y - p y / 100 + 1.
+    """
+    percent = round(100 * similarity)
+    frequency, main = _slot_counts(sets)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, component, own in zip(batch.column("node").to_pylist(), batch.column("component").to_pylist(), batch.column("shingles")):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                slots, n = _slots(own), len(own)
+                first = np.lexsort((own, frequency[slots]))[:n + 1 + -percent * n // 100]
+                places = np.flatnonzero(frequency[slots[first]])
+                first = first[places]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[first].view(np.int64)), pa.array(np.full(len(first), node)), pa.array(np.full(len(first), component)),
+                     pa.array(np.full(len(first), n)), pa.array(n - places), pa.array(places <= n + -2 * percent * n // (100 + percent)),
+                     pa.array(main[slots[first]] != component)],
+                    ["shingle", "node", "component", "n", "left", "early", "minor"])
+
+    starts = stored(sets.mapInArrow(begin, "shingle long, node long, component long, n long, left long, early boolean, minor boolean"), "prefixes")
+    # Of two components one isn't the shingle's commonest, whose own pairs are thus never formed.
+    x = starts.filter("early").withColumn("minor", F.explode(F.when(F.col("minor"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    x, y = x.alias("x"), starts.alias("y")
+    pairs = x.join(y, F.expr(f"""x.shingle = y.shingle AND x.minor = y.minor AND x.component <> y.component
+        AND (x.n < y.n OR x.n = y.n AND x.node < y.node) AND least(x.left, y.left) * {100 + percent} >= {percent} * (x.n + y.n)"""))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def _similar_signatures(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Keep pairs whose signatures don't rule out the similarity (a true pair fails once in 200,000)."""
     least = _HASHES * similarity - 4.5 * np.sqrt(_HASHES * similarity * (1 - similarity))
@@ -138,6 +219,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return full.mapInArrow(confirm, "u long, v long")
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Add the pairs that reach the similarity to ``links``, except within a component; return links and components."""
+    # The likeliest partner of each node first: pairs that these links already join need no check.
+    best = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "equal").groupBy("node").agg(
+        F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair"))
+    found = _confirmed(best.select("pair.*").distinct(), sets, similarity)
+    links = stored(links.union(found) if links else found, "confirmed")
+    joined = connected_components(links)
+    apart = (pairs.join(joined.toDF("a", "component_a"), "a", "left").join(joined.toDF("b", "component_b"), "b", "left")
+             .filter(~F.coalesce("component_a", "a").eqNullSafe(F.coalesce("component_b", "b"))))
+    links = stored(links.union(_confirmed(apart, sets, similarity)), "confirmed")
+    return links, connected_components(links)
+
+
 def group_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: float = 0.75) -> DataFrame:
     """Group documents (doc_id, text) linked by a Jaccard similarity of at least ``similarity``.
 
@@ -155,15 +250,14 @@ def group_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, simil
     pairs = stored(_similar_signatures(_candidates(nodes), nodes, similarity), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = stored(_full_sets(documents, nodes.select("node", "one_id").join(wanted, "node"), size), "full-sets")
-
-    # The likeliest partner of each node first: pairs that these links already join need no check.
-    best = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "equal").groupBy("node").agg(
-        F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair"))
-    links = stored(_confirmed(best.select("pair.*").distinct(), sets, similarity), "confirmed")
-    joined = connected_components(links)
-    apart = (pairs.join(joined.toDF("a", "component_a"), "a", "left").join(joined.toDF("b", "component_b"), "b", "left")
-             .filter(~F.coalesce("component_a", "a").eqNullSafe(F.coalesce("component_b", "b"))))
-    joined = connected_components(links.union(_confirmed(apart, sets, similarity)))
+    links, joined = _linked(pairs, sets, similarity)
+
+    unsettled = stored(_unsettled(nodes, joined), "unsettled")
+    if not unsettled.isEmpty():
+        sets = stored(_full_sets(documents, nodes.select("node", "one_id").join(unsettled, "node"), size).join(unsettled, "node"), "full-sets")
+        pairs = stored(_similar_signatures(_prefix_pairs(sets, similarity), nodes, similarity), "candidates")
+        if not pairs.isEmpty():
+            joined = _linked(pairs, sets, similarity, links)[1]
 
     member = nodes.select("node", "one_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = member.groupBy("component").agg(F.min("one_id").alias("component_id"))
