@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metalore.llm.storage import stored
 from metalore.llm.words import text_slices
 
 PROFILE_LENGTH = 400
 UNDETERMINED = "und"
+#: Texts with fewer distinct n-grams (about ten words) can score low in their own language.
+SHORT_NGRAMS = 100
 _BOUNDARY = ord("_")
 
 
@@ -97,7 +100,11 @@ def identify_language(documents: DataFrame, profiles: DataFrame, length: int = P
     language first in the alphabet.  Columns named like the results are
     replaced.  The profiles, ``length`` rows a language, are sent to every task.
     """
-    rows = documents.drop("lang_pred", "score")
+    return _identified(documents.drop("lang_pred", "score"), profiles, length).drop("_ngrams")
+
+
+def _identified(rows: DataFrame, profiles: DataFrame, length: int = PROFILE_LENGTH) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``_ngrams``, the number of the text's distinct n-grams."""
     table = profiles.toPandas()
     languages = sorted(table["lang"].unique())
     known = np.unique(table["gram"].to_numpy(np.int64))
@@ -105,26 +112,28 @@ def identify_language(documents: DataFrame, profiles: DataFrame, length: int = P
     ranks[np.searchsorted(languages, table["lang"].to_numpy(object)) if languages else [],
           np.searchsorted(known, table["gram"].to_numpy(np.int64))] = table["rank"]
 
-    def nearest(text: str | None) -> tuple[str, float]:
+    def nearest(text: str | None) -> tuple[str, float, int]:
         grams, counts = count_ngrams(text or "")
         if not languages or not len(grams):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, len(grams)
         top = np.lexsort((grams, -counts))[:length]
         places = np.searchsorted(known, grams[top])
         places[known[np.minimum(places, len(known) - 1)] != grams[top]] = len(known)
         own = ranks[:, places]
         distances = np.where(own < 0, length, np.abs(own - np.arange(len(top)))).sum(axis=1)
         best = int(distances.argmin())
-        return languages[best], 1.0 - float(distances[best]) / (length * len(top))
+        return languages[best], 1.0 - float(distances[best]) / (length * len(top)), len(grams)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [nearest(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                 pa.array([f[2] for f in found], pa.int64())],
+                [*batch.schema.names, "lang_pred", "score", "_ngrams"])
 
-    return rows.mapInArrow(predict, T.StructType([*rows.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return rows.mapInArrow(predict, T.StructType([
+        *rows.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("_ngrams", T.LongType())]))
 
 
 def predict_held_out(documents: DataFrame) -> DataFrame:
@@ -138,13 +147,21 @@ def predict_held_out(documents: DataFrame) -> DataFrame:
     return identify_language(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
 
 
-def keep_known_languages(documents: DataFrame, least_score: float = 0.1) -> DataFrame:
-    """Drop documents without letters and those that share next to nothing with any language's profile.
+def keep_known_languages(documents: DataFrame, least_score: float = 0.1, most_asked: float = 1 / 3) -> DataFrame:
+    """Drop documents without letters and those that are far from every language's profile.
 
-    Profiles come from the documents that have a ``lang``; where none has, all documents stay.
+    Profiles come from the documents that have a ``lang``; where none has, all documents stay.  The score asked
+    for comes from them too: three interquartile ranges below the lower quartile of their scores, which random
+    letters and other languages don't reach, but between ``least_score`` and ``most_asked``, since few documents
+    fit their own profile too well.  Of texts with few n-grams only ``least_score`` is asked.
     """
     profiles = learn_profiles(documents).toPandas()
     if profiles.empty:
         return documents
-    found = identify_language(documents, documents.sparkSession.createDataFrame(profiles))
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(documents.columns)
+    found = stored(_identified(documents.drop("lang_pred", "score"), documents.sparkSession.createDataFrame(profiles)), "languages")
+    long = F.col("_ngrams") >= SHORT_NGRAMS
+    quartiles = found.filter(F.col("lang").isNotNull() & long).agg(F.percentile_approx("score", [0.25, 0.75])).first()[0]
+    low, high = quartiles or (0.0, 0.0)
+    asked = max(least_score, min(most_asked, low - 3 * (high - low)))
+    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= F.when(long, asked).otherwise(least_score)))
+    return kept.select(documents.columns)
