@@ -370,16 +370,24 @@ def categorical_values(cells: DataFrame, columns: DataFrame, instances: DataFram
     return j.select("dataset_id", "row_id", "column_name", F.coalesce(value, F.lit("missing")).alias("v"))
 
 
+def binned_values(features: DataFrame, bins: int = 10) -> DataFrame:
+    """``dataset_id, row_id, column_name, v``: numeric features in ``bins`` bins of equal
+    frequency; equal values share a bin."""
+    cuts = exact_quantiles(features, COL_KEY, "x", [i / bins for i in range(1, bins)])
+    above = sum((F.col("x") > F.col(f"q{i}")).cast("int") for i in range(bins - 1))
+    return features.join(cuts, COL_KEY).select("dataset_id", "row_id", "column_name", above.cast("string").alias("v"))
+
+
 def mf_info_theory(inp: ProfileInputs, cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """Entropies (base 2) of the class, of each categorical attribute and of both
-    jointly, their mutual information, Goodman-Kruskal concentrations in both
+    """Entropies (base 2) of the class, of each attribute (numeric ones in bins of equal
+    frequency) and of both jointly, their mutual information, Goodman-Kruskal concentrations in both
     directions, and the ratios eq_num_attr = H(class) / mean MI and
     ns_ratio = (mean H(attr) - mean MI) / mean MI.
 
     Every quantity is an aggregate over value and (value, class) counts, keyed
     by dataset and column, so no instance data is gathered in one place."""
     log2 = math.log(2.0)
-    vals = categorical_values(cells, columns, inp.instances).join(
+    vals = categorical_values(cells, columns, inp.instances).unionByName(binned_values(inp.features)).join(
         inp.classes.select("dataset_id", "row_id", "cls"), ["dataset_id", "row_id"])
     n = inp.classes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
     cls = inp.classes.groupBy("dataset_id", "cls").agg(F.count(F.lit(1)).alias("_nc")).join(n, "dataset_id")
