@@ -11,6 +11,8 @@ import pytest
 from metalore import jobs
 from metalore.functions.distributions import f_survival
 from metalore.operators.columns import imputed_features
+from metalore.operators.covariance import pca
+from metalore.operators.transforms import instance_vectors
 from metalore.sources.tables import Tables
 from store import one_column_store, write_store
 
@@ -130,6 +132,14 @@ def test_eigenvalues_and_correlation_brute_force(spark, sf001, matrices):
     assert checked > 5
 
 
+def test_pca_keeps_every_instance(spark):
+    features = spark.createDataFrame([(1, 1, "a", 0, 3.0), (2, 1, "a", 0, 1.0), (2, 2, "a", 0, 5.0)],
+                                     "dataset_id long, row_id long, column_name string, position int, x double")
+    instances = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1)], "dataset_id long, row_id long")
+    got = {(r.dataset_id, r.row_id): [abs(v) for v in r.vector] for r in pca(features, instance_vectors(features, instances)).collect()}
+    assert got == {(1, 1): [0.0], (2, 1): [2.0], (2, 2): [2.0], (3, 1): []}
+
+
 def test_pca_brute_force(spark, sf001, matrices):
     got = {}
     for r in jobs.pca(spark, sf001).collect():
