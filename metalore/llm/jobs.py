@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalore.llm import decontamination, katz, language_id, near_duplicates, nearest, packing, repeats, secrets, token_counts, token_files
+from metalore.llm import (decontamination, infill, katz, language_id, lines, near_duplicates, nearest, packing, repeats, secrets,
+                          token_counts, token_files)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,3 +68,13 @@ def report_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How likely a model of nine tenths of the documents finds each text."""
     return katz.score_held_out(_table(spark, tables, "documents"))
+
+
+def report_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document keeps once lines of earlier documents are dropped."""
+    return lines.report_shared_lines(_table(spark, tables, "documents"))
+
+
+def report_infilling(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, and restored."""
+    return infill.report_infilling(_table(spark, tables, "documents"))
