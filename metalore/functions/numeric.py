@@ -21,3 +21,8 @@ def finite(c: Column) -> Column:
 def nan_last_desc(c: Column) -> Column:
     """Sort key putting NaN and NULL below every number in a descending order."""
     return F.when(is_finite(c) | (F.abs(c) == F.lit(INF)), c).desc_nulls_last()
+
+
+def mean_of(name: str) -> Column:
+    """Aggregate: the mean; exactly the value itself where all are equal."""
+    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))

@@ -19,6 +19,7 @@ from metalore.operators import columns as C
 from metalore.operators import covariance as CV
 from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
+from metalore.operators import forests as FO
 from metalore.operators import ica as ICA
 from metalore.operators import kernels as K
 from metalore.operators import logistic as LR
@@ -466,6 +467,18 @@ def decision_tree(spark: SparkSession, tables_dir: str, max_depth: int = 5, min_
                             min_samples_leaf=min_samples_leaf, criterion=criterion)
 
 
+def random_forest(spark: SparkSession, tables_dir: str, max_features: float = 0.0, bootstrap: bool = True,
+                  min_samples_leaf: int = 1) -> DataFrame:
+    """A forest of 100 trees per dataset, test-side predictions."""
+    return FO.random_forest(*_prepared(_t(spark, tables_dir)), max_features, bootstrap, min_samples_leaf)
+
+
+def extra_trees(spark: SparkSession, tables_dir: str, max_features: float = 0.0, bootstrap: bool = False,
+                min_samples_leaf: int = 1) -> DataFrame:
+    """A forest of 100 trees with random thresholds per dataset, test-side predictions."""
+    return FO.extra_trees(*_prepared(_t(spark, tables_dir)), max_features, bootstrap, min_samples_leaf)
+
+
 def logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
     """L2 multinomial logistic regression per classification dataset, test-side
     predictions with the predicted class's probability."""

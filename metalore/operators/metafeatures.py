@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metalore.functions.numeric import finite
+from metalore.functions.numeric import finite, mean_of
 from metalore.operators.columns import COL_KEY, numeric_feature_columns
 from metalore.operators.profile_inputs import ProfileInputs, class_sort_key
 from metalore.operators.quantiles import exact_quantiles
@@ -273,7 +273,7 @@ def mf_normality(inp: ProfileInputs, level: float = 0.05) -> DataFrame:
 def class_centroids(inp: ProfileInputs) -> DataFrame:
     """``dataset_id, cls, column_name, m`` (class mean) and ``n_k``."""
     fx = inp.features.join(inp.classes, ["dataset_id", "row_id"])
-    return fx.groupBy("dataset_id", "cls", "column_name").agg(F.avg("x").alias("m"), F.count("x").alias("n_k"))
+    return fx.groupBy("dataset_id", "cls", "column_name").agg(mean_of("x").alias("m"), F.count("x").alias("n_k"))
 
 
 def mf_gravity(inp: ProfileInputs) -> DataFrame:
@@ -298,7 +298,7 @@ def mf_gravity(inp: ProfileInputs) -> DataFrame:
 def mf_cluster_centroid(inp: ProfileInputs) -> DataFrame:
     """Calinski-Harabasz (ch) and Davies-Bouldin (vdb) indices with classes as clusters."""
     cent = class_centroids(inp)
-    overall = inp.features.groupBy("dataset_id", "column_name").agg(F.avg("x").alias("mu"))
+    overall = inp.features.groupBy("dataset_id", "column_name").agg(mean_of("x").alias("mu"))
     sizes = class_sizes(inp)
     nc = sizes.groupBy("dataset_id").agg(F.sum("n_i").alias("n"), F.count(F.lit(1)).alias("c"))
     b = (cent.join(overall, ["dataset_id", "column_name"])
