@@ -37,6 +37,7 @@ from metalore.plans import knowledge_base as KB
 from metalore.plans import meta_model as MM
 from metalore.plans import profile as P
 from metalore.plans import recommend as R
+from metalore.plans import scoring as SC
 from metalore.sources.run_history import write_run_history
 from metalore.sources.search_logs import ingest_search_logs as _ingest_logs
 from metalore.sources.search_logs import write_search_logs
@@ -485,6 +486,50 @@ def logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) ->
     return LR.logistic_regression(*_prepared(_t(spark, tables_dir)), c=c)
 
 
+def linear_svc(spark: SparkSession, tables_dir: str, c: float = 1.0, loss: str = "squared_hinge") -> DataFrame:
+    """Linear support vector classifiers, each class against the rest, test-side predictions."""
+    return SC.predict_held_out(*_prepared(_t(spark, tables_dir)), f"LinearSVC(C={c}, loss={loss})")
+
+
+def linear_svr(spark: SparkSession, tables_dir: str, c: float = 1.0, epsilon: float = 0.0,
+               loss: str = "epsilon_insensitive") -> DataFrame:
+    """Linear support vector regression per dataset, test-side predictions."""
+    return SC.predict_held_out(*_prepared(_t(spark, tables_dir)), f"LinearSVR(C={c}, epsilon={epsilon}, loss={loss})")
+
+
+def elastic_net_cv(spark: SparkSession, tables_dir: str, l1_ratio: float = 0.5) -> DataFrame:
+    """Elastic-net regression with a cross-validated penalty, test-side predictions."""
+    return SC.predict_held_out(*_prepared(_t(spark, tables_dir)), f"ElasticNetCV(l1_ratio={l1_ratio})")
+
+
+def lasso_cv(spark: SparkSession, tables_dir: str, normalize: bool = True) -> DataFrame:
+    """Lasso regression with a cross-validated penalty, test-side predictions."""
+    steps = ("StandardScaler()",) if normalize else ()
+    return SC.predict_held_out(*_prepared(_t(spark, tables_dir)), "LassoLarsCV()", steps)
+
+
+# ---------------------------------------------------------------- scoring pipelines
+
+def score_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ten-fold score of every recommended pipeline on the requested dataset."""
+    t = _t(spark, tables_dir)
+    return SC.score_recommendations(recommend_for_dataset(spark, tables_dir), t.recommend_requests, t.dataset_cells, t.dataset_columns)
+
+
+def collect_baseline_runs(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Score the baselines of every stored dataset and append them to the history in
+    ``history_dir`` (by default a folder that later sessions find)."""
+    t = _t(spark, tables_dir)
+    return SC.appended(SC.baseline_runs(t.dataset_cells, t.dataset_columns), history_dir or state_path(spark, "baseline_runs"))
+
+
+def evaluate_run_configs(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Run every recorded configuration of stored datasets again and append the results to
+    the history in ``history_dir`` (by default a folder that later sessions find)."""
+    t = _t(spark, tables_dir)
+    return SC.appended(SC.rerun_configurations(t.run_log, t.dataset_cells, t.dataset_columns), history_dir or state_path(spark, "repeated_runs"))
+
+
 # ---------------------------------------------------------------- kernel maps
 
 def rbf_sampler(spark: SparkSession, tables_dir: str, n_components: int = 100, gamma: float = 1.0) -> DataFrame:
