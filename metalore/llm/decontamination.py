@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metalore.llm.fm_index import FMIndex
+from metalore.llm.storage import beside_other_columns
 from metalore.llm.words import PUNCTUATION, WordSplitter, text_slices
 
 WINDOW_WORDS = 10
@@ -173,6 +174,10 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
 
     Columns stay as they are, and so do documents without a passage.
     """
+    return beside_other_columns(documents, ("text",), lambda rows: _without_passages(rows, benchmark, window))
+
+
+def _without_passages(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     found = find_benchmark_passages(documents, benchmark, window)
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     whole = found.filter(hit < F.greatest("found.n_words", F.lit(1)))

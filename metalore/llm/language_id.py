@@ -14,18 +14,17 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metalore.llm.storage import stored
+from metalore.llm.storage import beside_other_columns, stored
 from metalore.llm.words import text_slices
 
 PROFILE_LENGTH = 400
 UNDETERMINED = "und"
-#: Texts with fewer distinct n-grams (about ten words) can score low in their own language.
-SHORT_NGRAMS = 100
 _BOUNDARY = ord("_")
 
 
@@ -151,17 +150,22 @@ def keep_known_languages(documents: DataFrame, least_score: float = 0.1, most_as
     """Drop documents without letters and those that are far from every language's profile.
 
     Profiles come from the documents that have a ``lang``; where none has, all documents stay.  The score asked
-    for comes from them too: three interquartile ranges below the lower quartile of their scores, which random
-    letters and other languages don't reach, but between ``least_score`` and ``most_asked``, since few documents
-    fit their own profile too well.  Of texts with few n-grams only ``least_score`` is asked.
+    for comes from them too: it lies below the median of their scores by interquartile ranges, two for a text with
+    as many n-grams as their median and more for one with few, whose score says less.  It stays between
+    ``least_score`` and ``most_asked``, since few documents fit their own profile too well.  All other columns
+    stay as they are, and texts of any length are read whole.
     """
     profiles = learn_profiles(documents).toPandas()
     if profiles.empty:
         return documents
-    found = stored(_identified(documents.drop("lang_pred", "score"), documents.sparkSession.createDataFrame(profiles)), "languages")
-    long = F.col("_ngrams") >= SHORT_NGRAMS
-    quartiles = found.filter(F.col("lang").isNotNull() & long).agg(F.percentile_approx("score", [0.25, 0.75])).first()[0]
-    low, high = quartiles or (0.0, 0.0)
-    asked = max(least_score, min(most_asked, low - 3 * (high - low)))
-    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= F.when(long, asked).otherwise(least_score)))
+    return beside_other_columns(documents, ("text", "lang"), lambda rows: _near_profiles(rows, profiles, least_score, most_asked))
+
+
+def _near_profiles(documents: DataFrame, profiles: pd.DataFrame, least_score: float, most_asked: float) -> DataFrame:
+    found = stored(_identified(documents, documents.sparkSession.createDataFrame(profiles)), "languages")
+    labelled = found.filter(F.col("lang").isNotNull() & (F.col("_ngrams") > 0))
+    quartiles, typical = labelled.agg(F.percentile_approx("score", [0.25, 0.5, 0.75]), F.percentile_approx("_ngrams", 0.5)).first()
+    low, middle, high = quartiles or (0.0, 0.0, 0.0)
+    asked = middle - 2 * (high - low) * F.sqrt((typical or 1) / F.col("_ngrams"))
+    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= F.greatest(F.lit(least_score), F.least(F.lit(most_asked), asked))))
     return kept.select(documents.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metalore.llm.components import connected_components
-from metalore.llm.storage import stored
+from metalore.llm.storage import beside_other_columns, stored
 from metalore.llm.words import WHITE_SPACE, WordSplitter, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -272,6 +272,10 @@ def keep_one_of_each_group(documents: DataFrame, size: int = SHINGLE_WORDS, simi
 
     Rows that share a doc_id stay or go together, but of those with equal texts one stays.
     """
+    return beside_other_columns(documents, ("doc_id", "text"), lambda rows: _one_of_each_group(rows, size, similarity))
+
+
+def _one_of_each_group(documents: DataFrame, size: int, similarity: float) -> DataFrame:
     groups = group_near_duplicates(documents, size, similarity)
     kept = groups.filter("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows"))
     rows = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metalore.llm.storage import stored
+from metalore.llm.storage import beside_other_columns, stored
 
 
 @dataclass(frozen=True)
@@ -125,8 +125,13 @@ def report_secrets(documents: DataFrame) -> DataFrame:
 def mask_secrets(documents: DataFrame, repository: str, owner: str, example_owners: int = 5) -> DataFrame:
     """Overwrite credentials in ``text`` with asterisks, which keeps all other places.
 
-    Values that at least ``example_owners`` owners share are copied examples and stay.
+    Values that at least ``example_owners`` owners share are copied examples and stay.  All other columns stay
+    as they are, NULL texts stay NULL, and texts of any length are searched whole.
     """
+    return beside_other_columns(documents, ("text", repository, owner), lambda rows: _masked(rows, repository, owner, example_owners))
+
+
+def _masked(documents: DataFrame, repository: str, owner: str, example_owners: int) -> DataFrame:
     keyed = documents.withColumn("text_key", F.sha2("text", 256))
     own = lambda s: s["owners"] < example_owners
     found = find_secrets(keyed.select("text_key", "text", F.col(repository).alias("repository"), F.col(owner).alias("owner")), "repository", "owner")
