@@ -27,3 +27,26 @@ def test_constant_column_is_never_selected(spark, store):
 def test_short_and_constant_columns_do_not_stop_the_profile(spark, store):
     assert {r.dataset_id for r in jobs.mf_normality(spark, store).collect()} == {1, 2}
     assert jobs.mf_correlation(spark, store).count() > 0
+
+
+def test_a_constant_column_separates_no_classes(spark, tmp_path):
+    """Classes of 3 and 7 rows, whose averages of 0.1 differ by rounding."""
+    columns = [(1, 0, "same", "numeric", False, False), (1, 1, "y", "nominal", False, True)]
+    cells = [c for i in range(10) for c in ((1, i, "same", 0.1, None), (1, i, "y", None, "a" if i < 3 else "b"))]
+    got = {r.measure: r.value for r in jobs.mf_cluster_centroid(spark, write_store(spark, str(tmp_path / "store"), columns, cells)).collect()}
+    assert got == {"ch": None, "vdb": None}
+
+
+def test_a_column_constant_in_training_moves_no_prediction(spark, tmp_path):
+    columns = [(1, 0, "same", "numeric", False, False), (1, 1, "grows", "numeric", False, False), (1, 2, "y", "numeric", False, True)]
+
+    def predictions(name: str, odd: float) -> dict:
+        sides = {r.row_id: r.side for r in jobs.holdout_split(spark, plain).collect()} if odd != 0.1 else {}
+        cells = [c for i in range(30) for c in ((1, i, "same", odd if sides.get(i) == "test" else 0.1, None),
+                                                (1, i, "grows", float(i), None), (1, i, "y", 2.0 * i + i % 3, None))]
+        folder = write_store(spark, str(tmp_path / name), columns, cells)
+        return folder, {r.row_id: r.prediction for r in jobs.linear_regression(spark, folder).collect()}
+
+    plain, expected = predictions("plain", 0.1)
+    _, got = predictions("odd", 5.0)
+    assert got.keys() == expected.keys() and all(abs(got[i] - expected[i]) < 1e-9 for i in got)
