@@ -15,7 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metalore.operators import class_blocks as CB
+from metalore.operators import class_distances as CD
 from metalore.operators import columns as C
+from metalore.operators import complexity as CX
 from metalore.operators import covariance as CV
 from metalore.operators import estimators as ES
 from metalore.operators import feature_tests as FT
@@ -419,6 +422,38 @@ def mf_info_theory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.mf_info_theory(_inputs(t), t.dataset_cells, t.dataset_columns)
 
 
+# ---------------------------------------------------------------- separation of classes
+
+def _class_blocks(t: Tables, scaled: bool) -> tuple[ProfileInputs, DataFrame, DataFrame]:
+    inp = _inputs(t)
+    features = CB.unit_features(inp.features) if scaled else inp.features
+    return inp, *CB.class_blocks(inp, T.instance_vectors(features, inp.instances))
+
+
+def mf_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far features overlap between the classes of each dataset."""
+    t = _t(spark, tables_dir)
+    return CX.mf_overlap(_class_blocks(t, scaled=False)[1], t.dataset_columns)
+
+
+def mf_linearity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training error of a linear classifier for each two classes."""
+    t = _t(spark, tables_dir)
+    return CX.mf_linearity(_class_blocks(t, scaled=True)[1], t.dataset_columns)
+
+
+def mf_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows next to other classes, and the nearest neighbour's error between rows of one class."""
+    t = _t(spark, tables_dir)
+    return CX.mf_neighborhood(_class_blocks(t, scaled=True)[1], t.dataset_columns)
+
+
+def mf_cluster_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well classes form clusters, from all distances between rows."""
+    inp, blocks, classes = _class_blocks(_t(spark, tables_dir), scaled=False)
+    return CD.mf_cluster_pairwise(blocks, classes, inp.datasets)
+
+
 # ---------------------------------------------------------------- full profile
 
 def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

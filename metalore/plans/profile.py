@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metalore.functions.measures import VECTOR_NAMES
+from metalore.operators import complexity as CX
 from metalore.operators import covariance as CV
 from metalore.operators import metafeatures as MF
+from metalore.operators.class_blocks import class_blocks, unit_features
+from metalore.operators.class_distances import mf_cluster_pairwise
 from metalore.operators.profile_inputs import ProfileInputs, materialized
 from metalore.operators.transforms import instance_vectors
 from metalore.session import checkpoint
-from metalore.plans.recommend import TASKS, aligned_vectors, clean_requests, recommend
+from metalore.plans.recommend import aligned_vectors, clean_requests, recommend
 
 PROFILE_COLUMNS = ["dataset_id", "measure", "value"]
 
@@ -29,6 +32,8 @@ def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
     inp = materialized(ProfileInputs.build(cells, columns))
     vectors = checkpoint(instance_vectors(inp.features, inp.instances))
     cov = checkpoint(CV.covariance_matrices(inp.features, vectors))
+    blocks, classes = class_blocks(inp, vectors)
+    unit_blocks, _ = class_blocks(inp, instance_vectors(unit_features(inp.features), inp.instances))
     n = inp.instances.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
     single = [wide.select("dataset_id", F.lit(name).alias("measure"), F.col(name).cast("double").alias("value"))
               for name, wide in (("nr_outliers", MF.mf_outliers(inp)), ("nr_norm", MF.mf_normality(inp)),
@@ -40,6 +45,8 @@ def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
         CV.mf_correlation(cov, inp.datasets), CV.mf_eigenvalues(cov, inp.datasets),
         CV.mf_dimensionality(cov, n, inp.datasets),
         CV.mf_discriminant(inp.features, vectors, inp.classes, inp.datasets),
+        CX.mf_overlap(blocks, columns), CX.mf_linearity(unit_blocks, columns), CX.mf_neighborhood(unit_blocks, columns),
+        mf_cluster_pairwise(blocks, classes, inp.datasets),
     ]
     # Each group runs as its own job and is written once; the union then reads
     # short lineages instead of one plan holding every group's aggregates.
@@ -53,31 +60,15 @@ def profile_datasets(cells: DataFrame, columns: DataFrame) -> DataFrame:
     return long.join(failed.select("dataset_id"), "dataset_id", "left_anti").unionByName(failed)
 
 
-def computed_vector_names() -> dict[str, list[str]]:
-    """Each task's distance-vector names that the profiler computes (a fixed list)."""
-    return {t: [m for m in VECTOR_NAMES[t] if m in COMPUTED_MEASURES] for t in TASKS}
-
-
-# Measure names produced by ``profile_datasets`` that appear in the distance vectors.
-COMPUTED_MEASURES = {
-    "c1", "c2", "t2", "t3", "t4", "nre", "sc", "ch", "vdb", "gravity", "nr_cor_attr", "nr_outliers",
-    "nr_norm", "nr_disc", "w_lambda", "sd_ratio",
-    *[f"{m}.{s}" for m in ("can_cor", "cor", "cov", "eigenvalues", "g_mean", "h_mean", "iq_range", "kurtosis", "mad",
-                           "max", "mean", "median", "min", "range", "sd", "skewness", "sparsity", "t_mean",
-                           "var") for s in ("mean", "sd")],
-}
-
-
 def recommend_for_dataset(requests: DataFrame, cells: DataFrame, columns: DataFrame, profiles: DataFrame,
                           kb: DataFrame) -> DataFrame:
     """Recommendations for requests on stored datasets: profile the requested
     datasets from their contents, then compare them with knowledge-base datasets
-    on the task's distance-vector measures that the profiler computes."""
+    on all measures of the task's distance vector."""
     req = clean_requests(requests).join(columns.select("dataset_id").distinct(), "dataset_id", "left_semi")
     wanted = req.select("dataset_id").distinct()
     profile = profile_datasets(cells.join(wanted, "dataset_id", "left_semi"),
                                columns.join(wanted, "dataset_id", "left_semi"))
-    names = computed_vector_names()
-    qv = aligned_vectors(profile, req.select("dataset_id", "task").distinct(), names)
-    cv = aligned_vectors(profiles, kb.select("dataset_id", "task").distinct(), names)
+    qv = aligned_vectors(profile, req.select("dataset_id", "task").distinct(), VECTOR_NAMES)
+    cv = aligned_vectors(profiles, kb.select("dataset_id", "task").distinct(), VECTOR_NAMES)
     return recommend(req, qv, cv, kb)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,14 @@ def state_path(spark: SparkSession, name: str) -> str:
     lies beside those folders, so it stays the same.
     """
     return _under(ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0], name)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back.
+
+    Long loops of joins need this in place of ``checkpoint``: a checkpoint keeps what the
+    optimizer has derived about its columns, and that grows with every round.
+    """
+    path = scratch_path(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
