@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metalore.operators import boosting as BO
 from metalore.operators import class_blocks as CB
 from metalore.operators import class_distances as CD
 from metalore.operators import columns as C
@@ -515,6 +516,13 @@ def extra_trees(spark: SparkSession, tables_dir: str, max_features: float = 0.0,
     return FO.extra_trees(*_prepared(_t(spark, tables_dir)), max_features, bootstrap, min_samples_leaf)
 
 
+def gradient_boosting(spark: SparkSession, tables_dir: str, learning_rate: float = 0.1, max_depth: int = 3, subsample: float = 1.0,
+                      max_features: float = 1.0, loss: str = "ls") -> DataFrame:
+    """100 rounds of gradient-boosted trees per dataset, test-side predictions."""
+    settings = BO.BoostSettings(100, learning_rate, max_depth, subsample, max_features, loss)
+    return BO.gradient_boosting(*_prepared(_t(spark, tables_dir)), settings)
+
+
 def logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
     """L2 multinomial logistic regression per classification dataset, test-side
     predictions with the predicted class's probability."""
