@@ -7,16 +7,15 @@ Symmetric (parallel) FastICA with the log-cosh contrast on whitened data:
 2. a fixed-point iteration ``W <- E[g(Wz) z^T] - diag(E[g'(Wz)]) W`` followed
    by symmetric decorrelation ``W <- (W W^T)^(-1/2) W``, with ``g = tanh``.
 
-Every iteration is one distributed pass over all datasets at once: each Arrow
-batch adds its partial ``g(Wz) z^T`` and ``g'(Wz)`` sums per dataset (NumPy in
-the task), Spark sums them, and one small update runs per dataset.  The loop
-runs on the driver over iterations only; the unmixing table is checkpointed
-each round, and the loop stops when the largest change over all datasets (one
-aggregated number) falls below the tolerance.
+The whitened rows of a dataset lie in blocks of a bounded size.  Datasets of one
+block are unmixed where they lie.  For larger ones every iteration is one pass
+over their blocks: each adds up its ``g(Wz) z^T`` and ``g'(Wz)``, and one small
+update runs per dataset, until the change of each is within the tolerance.
 """
 
 from __future__ import annotations
 
+import pickle
 import warnings
 from collections.abc import Iterator
 
@@ -25,12 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metalore.operators.columns import KEY
 from metalore.operators.covariance import covariance_matrices, dataset_means, eigen_decompositions
 from metalore.session import checkpoint
 
 DS = "dataset_id"
-_W_SCHEMA = "dataset_id bigint, n int, w array<double>, change double"
+#: Numbers in a block of rows.
+BLOCK_CELLS = 1 << 20
+_MODEL = "dataset_id long, w binary, change double"
 
 
 def _sym_decorrelate(w: np.ndarray) -> np.ndarray:
@@ -40,8 +40,7 @@ def _sym_decorrelate(w: np.ndarray) -> np.ndarray:
 
 
 def _whitening(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per dataset: whitening rows ``K`` (n x d, row-major), their count and a
-    deterministic starting unmixing matrix."""
+    """Per dataset: whitening rows ``k`` (n x d) and a deterministic starting unmixing matrix."""
     out = []
     for ds, d, ev, comp in zip(pdf[DS], pdf["d"], pdf["eigenvalues"], pdf["components"]):
         ev = np.asarray(ev, dtype=float)
@@ -51,76 +50,104 @@ def _whitening(pdf: pd.DataFrame) -> pd.DataFrame:
         n = int(keep.sum())
         rng = np.random.default_rng(int(ds) & 0x7FFFFFFF)
         w = _sym_decorrelate(rng.normal(size=(n, n))) if n else np.zeros((0, 0))
-        out.append({DS: int(ds), "n": n, "k": k.ravel().tolist(), "w": w.ravel().tolist(), "change": np.inf})
+        out.append({DS: int(ds), "n": n, "k": k.tobytes(), "w": w.tobytes(), "change": np.inf})
     return pd.DataFrame(out, columns=[DS, "n", "k", "w", "change"])
 
 
-def _partial_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({DS: [pdf[DS].iat[0]], "blocks": [pdf["blocks"].iat[0]], "ids": [pdf["row_id"].to_numpy(dtype=np.int64).tobytes()],
+                         "x": [np.array(pdf["features"].tolist(), dtype=float).tobytes()]})
+
+
+def _square(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data).reshape(n, n)
+
+
+def _whiten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for ds, grp in pdf.groupby(DS, sort=False):
-            n = int(grp["n"].iloc[0])
-            if n == 0 or len(grp) == 0:
-                continue
-            z = np.vstack(grp["z"].to_numpy())
-            w = np.asarray(grp["w"].iloc[0], dtype=float).reshape(n, n)
-            g = np.tanh(z @ w.T)
-            yield pd.DataFrame({DS: [ds], "m": [len(grp)], "gz": [(g.T @ z).ravel()],
-                                "gp": [(1.0 - g * g).sum(axis=0)]})
-
-
-def _update(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for ds, n, w, gz, gp, m in zip(pdf[DS], pdf["n"], pdf["w"], pdf["gz"], pdf["gp"], pdf["m"]):
-        w = np.asarray(w, dtype=float).reshape(n, n)
-        new = np.asarray(gz, dtype=float).reshape(n, n) / m - (np.asarray(gp, dtype=float) / m)[:, None] * w
-        new = _sym_decorrelate(new)
-        change = float(np.max(np.abs(np.abs(np.einsum("ij,ij->i", new, w)) - 1.0))) if n else 0.0
-        out.append({DS: int(ds), "n": int(n), "w": new.ravel().tolist(), "change": change})
-    return pd.DataFrame(out, columns=[DS, "n", "w", "change"])
+        z = [((np.frombuffer(r.x).reshape(-1, len(r.means)) - r.means) @ np.frombuffer(r.k).reshape(r.n, -1).T).tobytes()
+             for r in pdf.itertuples(index=False)]
+        yield pdf[[DS, "blocks", "n", "ids"]].assign(z=z)
+
+
+def _sums(z: np.ndarray, w: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    g = np.tanh(z @ w.T)
+    return len(z), g.T @ z, (1.0 - g * g).sum(axis=0)
+
 
+def _next(w: np.ndarray, m: int, gz: np.ndarray, gp: np.ndarray) -> tuple[np.ndarray, float]:
+    """The next unmixing matrix and how far its rows turned."""
+    new = _sym_decorrelate(gz / m - (gp / m)[:, None] * w)
+    return new, float(np.max(np.abs(np.abs(np.einsum("ij,ij->i", new, w)) - 1.0)))
 
-def _sum_arrays(df: DataFrame, col: str) -> DataFrame:
-    e = df.select(DS, F.posexplode(col).alias("i", "v")).groupBy(DS, "i").agg(F.sum("v").alias("v"))
-    return e.groupBy(DS).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_a")).select(
-        DS, F.transform("_a", lambda a: a["v"]).alias(col))
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """Blocks dealt evenly to tasks: a few of them take long to work on."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), DS, F.xxhash64("ids"))
 
-def fast_ica(features: DataFrame, vectors: DataFrame, max_iter: int = 200, tol: float = 1e-4) -> DataFrame:
+
+def _unmix_over_blocks(blocks: DataFrame, models: DataFrame, max_iter: int, tol: float) -> DataFrame:
+    """Models of datasets with several blocks, pass by pass."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            sums = [pickle.dumps(_sums(np.frombuffer(r.z).reshape(-1, r.n), _square(r.w, r.n))) for r in pdf.itertuples(index=False)]
+            yield pdf[[DS, "n", "w"]].assign(sums=sums)
+
+    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            moved = [_next(_square(r.w, r.n), *map(sum, zip(*map(pickle.loads, r.parts)))) for r in pdf.itertuples(index=False)]
+            yield pd.DataFrame({DS: pdf[DS], "w": [w.tobytes() for w, _ in moved], "change": [change for _, change in moved]})
+
+    ended = models.where(F.col("change") <= tol)
+    for _ in range(max_iter):
+        active = models.where(F.col("change") > tol)
+        parts = blocks.join(active, DS).select(DS, "n", "w", "z").mapInPandas(add_up, "dataset_id long, n int, w binary, sums binary")
+        summed = parts.groupBy(DS).agg(F.first("n").alias("n"), F.first("w").alias("w"), F.collect_list("sums").alias("parts"))
+        models = checkpoint(summed.mapInPandas(update, _MODEL))
+        ended = ended.unionByName(models.where(F.col("change") <= tol))
+        if models.where(F.col("change") > tol).isEmpty():
+            return ended
+    return ended.unionByName(models.where(F.col("change") > tol))
+
+
+def fast_ica(features: DataFrame, vectors: DataFrame, max_iter: int = 200, tol: float = 1e-4,
+             block_cells: int = BLOCK_CELLS) -> DataFrame:
     """``dataset_id, row_id, vector``: each instance's independent-component scores.
 
     Datasets that don't converge within ``max_iter`` passes keep their last
     components, and a warning says how many there are."""
-    means = dataset_means(features)
-    cov = covariance_matrices(features, vectors)
-    dec = eigen_decompositions(cov)
-    start = dec.groupBy(DS).applyInPandas(_whitening, "dataset_id bigint, n int, k array<double>, "
-                                                      "w array<double>, change double")
-    start = checkpoint(start)
-    x, k, n = F.col("features"), F.col("k"), F.col("n")
-    d = F.size(x)
-    xc = F.zip_with(x, F.col("means"), lambda a, b: a - b)
-    z = F.transform(F.sequence(F.lit(0), n - 1), lambda r: F.aggregate(
-        F.sequence(F.lit(0), d - 1), F.lit(0.0), lambda acc, j: acc + F.element_at(k, r * d + j + 1) *
-        F.element_at(xc, j + 1)))
-    white = checkpoint(vectors.join(means, DS).join(start.select(DS, "n", "k"), DS).where(n > 0).select(
-        *KEY, "n", z.alias("z")))
-    w_table = start.select(DS, "n", "w", "change")
-    for _ in range(max_iter):
-        active = w_table.where(F.col("change") > tol)
-        parts = white.join(active.select(DS, "w"), DS).select(DS, "n", "z", "w").mapInPandas(
-            _partial_moments, "dataset_id bigint, m long, gz array<double>, gp array<double>")
-        sums = (_sum_arrays(parts, "gz").join(_sum_arrays(parts, "gp"), DS)
-                .join(parts.groupBy(DS).agg(F.sum("m").alias("m")), DS))
-        updated = active.join(sums, DS).groupBy(DS).applyInPandas(_update, _W_SCHEMA)
-        w_table = checkpoint(w_table.join(updated.select(DS), DS, "left_anti").unionByName(updated))
-        worst = w_table.agg(F.max("change")).first()[0]
-        if worst is None or worst <= tol:
-            break
-    else:
-        left = w_table.where(F.col("change") > tol).count()
+    dec = eigen_decompositions(covariance_matrices(features, vectors))
+    start = checkpoint(dec.mapInPandas(lambda batches: map(_whitening, batches), "dataset_id long, n int, k binary, w binary, change double")
+                       .where("n > 0").join(dataset_means(features), DS))
+    sizes = vectors.groupBy(DS).agg(F.ceil(F.sum(F.size("features")) / block_cells).cast("int").alias("blocks"))
+    packed = vectors.join(sizes.where("blocks > 0"), DS).groupBy(DS, F.pmod(F.xxhash64("row_id"), "blocks")).applyInPandas(
+        _pack, "dataset_id long, blocks int, ids binary, x binary")
+    white = checkpoint(_dealt(packed.join(start.select(DS, "n", "k", "means"), DS)).mapInPandas(
+        _whiten, "dataset_id long, blocks int, n int, ids binary, z binary"))
+
+    def unmix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                z, w, change = np.frombuffer(r.z).reshape(-1, r.n), _square(r.w, r.n), r.change
+                for _ in range(max_iter):
+                    w, change = _next(w, *_sums(z, w))
+                    if change <= tol:
+                        break
+                yield pd.DataFrame({DS: [r.dataset_id], "w": [w.tobytes()], "change": [change]})
+
+    first = start.select(DS, "w", "change")
+    models = checkpoint(_dealt(white.where("blocks = 1").join(first, DS)).mapInPandas(unmix, _MODEL))
+    several = checkpoint(white.where("blocks > 1"))
+    if not several.isEmpty():
+        models = models.unionByName(_unmix_over_blocks(several, first.join(several.select(DS).distinct(), DS), max_iter, tol))
+    left = models.where(F.col("change") > tol).count()
+    if left:
         warnings.warn(f"the components of {left} datasets did not converge within {max_iter} passes")
-    w = F.col("w")
-    scores = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.aggregate(
-        F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda acc, j: acc + F.element_at(w, i * n + j + 1) *
-        F.element_at("z", j + 1)))
-    return white.join(w_table.select(DS, "w"), DS).select(*KEY, scores.alias("vector"))
+
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                yield pd.DataFrame({DS: r.dataset_id, "row_id": np.frombuffer(r.ids, dtype=np.int64),
+                                    "vector": list(np.frombuffer(r.z).reshape(-1, r.n) @ _square(r.w, r.n).T)})
+
+    return white.join(models.select(DS, "w"), DS).mapInPandas(scores, "dataset_id long, row_id long, vector array<double>")
