@@ -98,7 +98,8 @@ def nystroem(vectors: DataFrame, n_components: int = 10, gamma: float | None = N
     kvec = F.transform("landmarks", lambda l: F.exp(-gam * F.aggregate(
         F.zip_with(x, l, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)))
     m = F.col("m")
-    out = F.transform(F.sequence(F.lit(0), m - 1), lambda i: F.aggregate(
+    # As a lambda's variable the kernel values are computed once for each row, not once for each use.
+    out = F.transform(F.array(kvec), lambda values: F.transform(F.sequence(F.lit(0), m - 1), lambda i: F.aggregate(
         F.sequence(F.lit(0), m - 1), F.lit(0.0),
-        lambda acc, j: acc + F.element_at(kvec, j + 1) * F.element_at("norm", i * m + j + 1)))
+        lambda acc, j: acc + F.element_at(values, j + 1) * F.element_at("norm", i * m + j + 1))))[0]
     return vectors.join(params, DS).select(*KEY, out.alias("vector"))

@@ -36,3 +36,9 @@ def test_nystroem_exact_when_every_row_is_a_landmark(spark):
     for i in pts:
         for j in pts:
             assert z[i] @ z[j] == pytest.approx(math.exp(-gamma * np.sum((pts[i] - pts[j]) ** 2)), abs=1e-6)
+
+
+def test_nystroem_computes_kernel_values_once_for_each_row(spark):
+    df, _ = _made_up_vectors(spark, 8, 3, 2)
+    plan = nystroem(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("exp(") == 1 and "transform(array(transform(" in plan
