@@ -1,8 +1,9 @@
 """L2-regularised multinomial logistic regression per dataset, fitted by damped Newton steps.
 
 Objective per dataset: ``0.5 |W|^2 + C * sum(multinomial log-loss)`` over the
-training rows, with unpenalised intercepts.  All datasets are fitted in the
-same passes and no dataset is gathered in one task:
+training rows, with unpenalised intercepts.  Datasets of at most ``WHOLE_ROWS``
+training rows are each fitted in one task.  All larger ones are fitted in the
+same passes and none of them is gathered in one task:
 
 * each pass joins the training rows (checkpointed once) with the current
   parameters of their dataset; every Arrow batch adds up its loss, gradient
@@ -33,6 +34,8 @@ from metalore.operators.columns import KEY, feature_vectors
 from metalore.session import checkpoint
 
 DS = "dataset_id"
+#: Training rows up to which a dataset is fitted in one task.
+WHOLE_ROWS = 4096
 STATE = ("dataset_id bigint, k int, d int, w array<double>, base array<double>, f_base double, "
          "done boolean")
 
@@ -124,6 +127,21 @@ def _step(c: float, tol: float):
     return step
 
 
+def _fit_whole(c: float, max_iter: int, tol: float):
+    """All steps of a dataset whose training rows are at hand."""
+    step = _step(c, tol)
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        state = pdf.iloc[:1][[DS, "k", "d", "w"]].assign(base=[None], f_base=[None], done=False)
+        for _ in range(max_iter):
+            sums = next(_partials(iter([pdf.assign(w=[state["w"].iat[0]] * len(pdf))])))
+            state = step(state.assign(s=[sums["s"].iat[0]]))
+            if state["done"].iat[0]:
+                break
+        return state
+    return fit_one
+
+
 def fit(rows: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-6) -> DataFrame:
     """``dataset_id, k, d, w``: row-major ``k x (d + 1)`` coefficients with the
     intercept last in each row.
@@ -136,13 +154,18 @@ def fit(rows: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-6)
         DS, "k", "d", F.array_repeat(F.lit(0.0), F.col("k") * (F.col("d") + 1)).alias("w"),
         F.lit(None).cast("array<double>").alias("base"), F.lit(None).cast("double").alias("f_base"),
         F.lit(False).alias("done")))
-    for _ in range(max_iter):
+    small = train.groupBy(DS).count().where(F.col("count") <= WHOLE_ROWS).select(DS)
+    whole = checkpoint(train.join(small, DS).join(state.select(DS, "k", "d", "w"), DS).groupBy(DS).applyInPandas(_fit_whole(c, max_iter, tol), STATE))
+    state = checkpoint(state.join(whole.select(DS), DS, "left_anti"))
+    train = checkpoint(train.join(state.select(DS), DS, "left_semi"))
+    for _ in range(0 if state.isEmpty() else max_iter):
         joined = state.join(_summed(train, state), DS, "left")
         state = checkpoint(joined.groupBy(DS).applyInPandas(_step(c, tol), STATE))
         if state.where(~F.col("done")).isEmpty():
             break
-    else:
-        warnings.warn(f"{state.where(~F.col('done')).count()} logistic regressions stopped after {max_iter} passes without converging")
+    state = state.unionByName(whole)
+    if left := state.where(~F.col("done")).count():
+        warnings.warn(f"{left} logistic regressions stopped after {max_iter} passes without converging")
     # ``w`` may be a trial point that was not yet accepted.
     return state.select(DS, "k", "d", F.coalesce("base", "w").alias("w"))
 
