@@ -31,3 +31,12 @@ def test_features_do_not_read_the_stored_cells_again(tables):
     stored = set(tables.dataset_cells.inputFiles())
     assert stored and not stored & (set(inp.features.inputFiles()) | set(inp.instances.inputFiles()))
     assert sorted((r.row_id, r.x) for r in inp.features.collect()) == [(0, 1.0), (1, 3.0), (2, 3.0), (3, 5.0)]
+
+
+@pytest.mark.parametrize("measure", ["info_theory", "quantiles", "cluster_centroid"])
+def test_summaries_do_not_read_the_stored_cells_again(tables, measure):
+    cells, columns = tables.dataset_cells, tables.dataset_columns
+    inp = PI.ProfileInputs.build(cells, columns)
+    result = MF.mf_info_theory(inp, cells, columns) if measure == "info_theory" else getattr(MF, f"mf_{measure}")(inp)
+    assert not set(cells.inputFiles()) & set(result.inputFiles())
+    assert result.count()
